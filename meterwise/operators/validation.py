@@ -21,10 +21,11 @@ REASONS = ("unknown_tag", "bad_timestamp", "bad_value", "below_min", "above_max"
 def drop_missing(cands: DataFrame) -> DataFrame:
     """Keep candidates whose cell exists, is not empty text and is not a NaN number.
 
-    Zero and false are values and are kept.
+    A number cell without a number counts as empty. Zero and false are values and are kept.
     """
     kind, num = F.col("kind"), F.col("num")
-    return cands.filter(present(kind, F.col("text")) & ~((kind == "number") & F.isnan(num)))
+    empty_number = (kind == "number") & (num.isNull() | F.isnan(num))
+    return cands.filter(present(kind, F.col("text")) & ~empty_number)
 
 
 def with_value(cands: DataFrame) -> DataFrame:
