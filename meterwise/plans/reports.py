@@ -66,7 +66,7 @@ def _validated(spark, root) -> ingest.Validated:
     return ingest.validate_cells(_cells(spark, root), _read(spark, root, "tags"))
 
 
-def _store_from(spark, root, label: str, with_measurements: bool = True) -> Store:
+def store_from_tables(spark, root, label: str, with_measurements: bool = True) -> Store:
     """A fresh store holding the catalog (and readings) of ``root``."""
     store = Store(configure(spark), fresh_dir(spark, label))
     source = tables.read_catalog(spark, root)
@@ -111,13 +111,13 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_replace(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "catalog-replace")
+    store = store_from_tables(spark, root, "catalog-replace")
     replace_catalog(store, cat.clean_catalog(_named(spark, root), NOW), NOW)
     return store.read("tags")
 
 
 def catalog_load(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "catalog-load")
+    store = store_from_tables(spark, root, "catalog-load")
     return load_catalog(store, _read(spark, root, "sheet_cells"), _read(spark, root, "sheet_ranges"), NOW, AS_OF)
 
 
@@ -340,7 +340,7 @@ def file_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:
     from meterwise.streaming.ingest_stream import catch_up
 
-    store = _store_from(spark, root, "backlog")
+    store = store_from_tables(spark, root, "backlog")
     return catch_up(store, _read(spark, root, "logger_files"), AS_OF, NOW)
 
 
@@ -352,35 +352,35 @@ def upsert_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_partitions(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "monthly")
+    store = store_from_tables(spark, root, "monthly")
     return store.measurements().select("month", "timestamp", "tag_id", "value")
 
 
 def workbook_ingest(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "workbook-ingest")
+    store = store_from_tables(spark, root, "workbook-ingest")
     ingest.workbook_ingest(store, _cells(spark, root), NOW, AS_OF)
     return store.measurements().drop("month")
 
 
 def replay_delivery(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "replay")
+    store = store_from_tables(spark, root, "replay")
     ingest.workbook_ingest(store, _cells(spark, root), NOW, AS_OF)
     ingest.workbook_ingest(store, _cells(spark, root), NOW, AS_OF)
     return store.measurements().drop("month")
 
 
 def rebuild_history(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "rebuild", with_measurements=False)
+    store = store_from_tables(spark, root, "rebuild", with_measurements=False)
     return ingest.rebuild_history(store, _cells(spark, root), NOW, AS_OF)
 
 
 def refresh_rollups_report(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "refresh")
+    store = store_from_tables(spark, root, "refresh")
     return refresh_rollups(store, AS_OF, NOW)
 
 
 def late_correction(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_from(spark, root, "late-correction")
+    store = store_from_tables(spark, root, "late-correction")
     refresh_rollups(store, AS_OF, NOW)
     ingest.workbook_ingest(store, _cells(spark, root), NOW, AS_OF)
     return dash.dashboard(stored_rollups(store))
