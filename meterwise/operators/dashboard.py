@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.operators.rollups import COUNTER, ENERGY, GAUGE_BY_NAME
+from meterwise.operators.rollups import COUNTER, ENERGY, GAUGE_BY_NAME, GAUGES
 
 DASHBOARD_COLUMNS = [
     "time_bucket", "building_name", "location_name", "floor", "data_type", "value",
@@ -47,6 +47,29 @@ def dashboard(rollups: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def dashboard_from_stats(stats: DataFrame) -> DataFrame:
+    """The same feed straight from the shared bucket aggregates of all five rollups.
+
+    The feed drops the reset flag, so no rollup needs to be finished first:
+    each aggregate row is labelled by its rollup and projected once, which
+    keeps the whole feed to one scan and one shuffle of the readings.
+    """
+    rollup = F.col("rollup")
+    label = F.lit(ENERGY)
+    for spec in reversed(GAUGES):
+        label = F.when(rollup == F.lit(spec.name), F.lit(spec.label)).otherwise(label)
+    counter = rollup == F.lit(COUNTER)
+    last = F.col("last_value")
+    return stats.select(
+        "time_bucket", "building_name", "location_name", "floor",
+        label.alias("data_type"),
+        F.when(counter, last).otherwise(F.col("avg_value")).alias("value"),
+        F.when(counter, last).otherwise(F.col("min_value")).alias("min_value"),
+        F.when(counter, last).otherwise(F.col("max_value")).alias("max_value"),
+        F.when(counter, F.lit(1).cast("long")).otherwise(F.col("sample_count")).alias("sample_count"),
+    )
+
+
 def dashboard_order() -> list:
     c = F.col
     return [

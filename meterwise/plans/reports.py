@@ -289,19 +289,17 @@ def integrated_power_30min(spark: SparkSession, root: str) -> DataFrame:
     return rollups.integrated_power_30min(_measurements(spark, root), _flat(spark, root), AS_OF)
 
 
-def _computed_rollups(spark, root) -> dict[str, DataFrame]:
-    m, flat = _measurements(spark, root), _flat(spark, root)
-    out = {g.name: rollups.gauge_rollup(m, flat, g.measure, g.width, AS_OF) for g in rollups.GAUGES}
-    out[rollups.COUNTER] = rollups.integrated_power_30min(m, flat, AS_OF)
-    return out
+def _feed(spark, root) -> DataFrame:
+    """The dashboard feed from one scan, join and shuffle of the readings."""
+    return dash.dashboard_from_stats(rollups.bucket_stats(_measurements(spark, root), _flat(spark, root), AS_OF))
 
 
 def dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return dash.dashboard(_computed_rollups(spark, root))
+    return _feed(spark, root)
 
 
 def dashboard_page(spark: SparkSession, root: str) -> DataFrame:
-    return dash.dashboard_page(dash.dashboard(_computed_rollups(spark, root)), dash.BI_ROW_LIMIT)
+    return dash.dashboard_page(_feed(spark, root), dash.BI_ROW_LIMIT)
 
 
 def tag_history(spark: SparkSession, root: str) -> DataFrame:
