@@ -189,11 +189,11 @@ def candidates(
     """Existing cells of registered columns in rows with a valid timestamp.
 
     Driven by the cells, so only cells that exist are paired with their header
-    and row; blank positions are never materialized.
+    and row; blank positions are never materialized. The header side grows
+    with the number of files, so no broadcast is forced: adaptive execution
+    turns the join into a broadcast from the measured size of that side.
     """
-    heads = broadcast_if_small(
-        registered.select(*FILE_KEY, "col", "tag_id", "tag_code", "min_value", "max_value")
-    )
+    heads = registered.select(*FILE_KEY, "col", "tag_id", "tag_code", "min_value", "max_value")
     valid_rows = timestamps.filter(F.col("timestamp").isNotNull()).select(*ROW_KEY, "timestamp")
     return (
         value_cells(cells, layout)

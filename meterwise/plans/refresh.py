@@ -23,7 +23,7 @@ from meterwise.operators.rollups import (
     gauge_part,
 )
 from meterwise.plans.store import Store
-from meterwise.session import cut_lineage
+from meterwise.session import cut_lineage, run_together
 
 
 def _as_date(as_of: dt.date | str) -> dt.date:
@@ -39,9 +39,11 @@ def refresh_rollups(store: Store, as_of: dt.date | str, now: dt.datetime | None
     """
     as_of = _as_date(as_of)
     stats = cut_lineage(bucket_stats(store.measurements(), store.flat_catalog(), as_of))
-    for g in GAUGES:
-        store.write_rollup(g.name, gauge_part(stats, g.name), months_only=False)
-    store.write_rollup(COUNTER, counter_part(counter_closing(stats)), months_only=False)
+    writes = [
+        (lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name), months_only=False)) for g in GAUGES
+    ]
+    writes.append(lambda: store.write_rollup(COUNTER, counter_part(counter_closing(stats)), months_only=False))
+    run_together(writes)
     store.record_refresh(as_of, now or dt.datetime.now(dt.timezone.utc))
     return rollup_counts(store)
 
@@ -62,11 +64,13 @@ def restate_months(store: Store, as_of: dt.date | str, months: Iterable[str], no
     if not touched:
         return rollup_counts(store)
     stats = cut_lineage(bucket_stats(store.measurements(touched), store.flat_catalog(), as_of))
-    for g in GAUGES:
-        store.write_rollup(g.name, gauge_part(stats, g.name), months_only=True)
     kept = store.rollup(COUNTER).filter(~F.col("month").isin(touched)).drop("monthly_reset")
-    closing = kept.unionByName(counter_closing(stats))
-    store.write_rollup(COUNTER, cut_lineage(counter_part(closing)), months_only=False)
+    counter = cut_lineage(counter_part(kept.unionByName(counter_closing(stats))))
+    writes = [
+        (lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name), months_only=True)) for g in GAUGES
+    ]
+    writes.append(lambda: store.write_rollup(COUNTER, counter, months_only=False))
+    run_together(writes)
     store.record_refresh(as_of, now or dt.datetime.now(dt.timezone.utc))
     return rollup_counts(store)
 

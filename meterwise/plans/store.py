@@ -28,7 +28,7 @@ from meterwise import schemas
 from meterwise.functions.buckets import month_key
 from meterwise.operators.catalog import flat_catalog
 from meterwise.operators.upsert import upsert
-from meterwise.session import configure, cut_lineage
+from meterwise.session import configure, cut_lineage, run_together
 
 MONTH = T.StructField("month", T.StringType(), True)
 MEASUREMENT_STORE = T.StructType(schemas.MEASUREMENTS.fields + [MONTH])
@@ -67,27 +67,33 @@ class Store:
 
     def create_empty(self) -> None:
         """Create every table empty, so readers work before the first delivery."""
-        empty = self.spark.createDataFrame([], MEASUREMENT_STORE)
-        self._overwrite(empty, self.path("measurements"), "month")
-        for name in schemas.CATALOG_TABLES:
-            self._overwrite(self.spark.createDataFrame([], schemas.TABLE_SCHEMAS[name]), self.path(name))
-        self._overwrite(self.spark.createDataFrame([], schemas.REJECTS), self.path("rejects"))
-        self._overwrite(self.spark.createDataFrame([], schemas.OUTCOMES), self.path("file_outcomes"))
         from meterwise.operators.rollups import COUNTER, GAUGES
 
-        for g in GAUGES:
-            self._overwrite(self.spark.createDataFrame([], GAUGE_STORE), self.rollup_path(g.name), "month")
-        self._overwrite(self.spark.createDataFrame([], COUNTER_STORE), self.rollup_path(COUNTER), "month")
-        self._overwrite(self.spark.createDataFrame([], REFRESH_STATE), self.path("refresh_state"))
+        empty = [(MEASUREMENT_STORE, self.path("measurements"), "month")]
+        empty += [(schemas.TABLE_SCHEMAS[n], self.path(n), None) for n in schemas.CATALOG_TABLES]
+        empty += [
+            (schemas.REJECTS, self.path("rejects"), None),
+            (schemas.OUTCOMES, self.path("file_outcomes"), None),
+            (REFRESH_STATE, self.path("refresh_state"), None),
+            (COUNTER_STORE, self.rollup_path(COUNTER), "month"),
+        ]
+        empty += [(GAUGE_STORE, self.rollup_path(g.name), "month") for g in GAUGES]
+        run_together([
+            (lambda s=schema, p=path, m=part: self._overwrite(self.spark.createDataFrame([], s), p, m))
+            for schema, path, part in empty
+        ])
 
     def import_tables(self, source: dict[str, DataFrame]) -> None:
         """Load existing catalog and measurement tables into a new store."""
         self.create_empty()
-        for name in schemas.CATALOG_TABLES:
-            if name in source:
-                self.replace_table(name, source[name])
+        actions = [
+            (lambda n=name: self.replace_table(n, source[n]))
+            for name in schemas.CATALOG_TABLES if name in source
+        ]
         if "measurements" in source:
-            self.write_measurement_months(source["measurements"].withColumn("month", month_key(F.col("timestamp"))))
+            actions.append(lambda: self.write_measurement_months(
+                source["measurements"].withColumn("month", month_key(F.col("timestamp")))))
+        run_together(actions)
 
     # -- catalog ---------------------------------------------------------------
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,3 +93,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     limit = broadcast_rows_limit(df.sparkSession) if max_rows is None else max_rows
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def run_together(actions: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions as concurrent jobs and wait for all of them.
+
+    Writes of separate tables share no data, so submitting them together lets
+    the scheduler fill idle executors instead of waiting on the smallest job.
+    The first failure is raised after every action has ended.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]
