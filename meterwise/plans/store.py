@@ -146,11 +146,19 @@ class Store:
     def append_new(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Append rows whose key the table does not hold yet; return what was added.
 
-        Makes a rerun of the same delivery add nothing.
+        Makes a rerun of the same delivery add nothing. The key holds the file
+        time, so only stored rows within the batch's file-time range can match;
+        that range is pushed to the scan, and Parquet statistics skip the rest
+        of a ledger that grows with every delivery.
         """
         schema = schemas.REJECTS if name == "rejects" else schemas.OUTCOMES
-        existing = self.read(name, schema).select(*key)
-        fresh = cut_lineage(rows.join(existing, key, "left_anti").select(*schemas.columns(schema)))
+        time_col = "file_time" if name == "rejects" else "modification_time"
+        rows = cut_lineage(rows.select(*schemas.columns(schema)))
+        lo, hi = rows.agg(F.min(time_col), F.max(time_col)).collect()[0]
+        if lo is None:
+            return rows
+        existing = self.read(name, schema).filter(F.col(time_col).between(lo, hi)).select(*key)
+        fresh = cut_lineage(rows.join(existing, key, "left_anti"))
         self._append(fresh, self.path(name))
         return fresh
 
