@@ -28,7 +28,7 @@ from meterwise import schemas
 from meterwise.functions.buckets import month_key
 from meterwise.operators.catalog import flat_catalog
 from meterwise.operators.upsert import upsert
-from meterwise.session import configure, cut_lineage, run_together
+from meterwise.session import broadcast_if_small, configure, cut_lineage, run_together
 
 MONTH = T.StructField("month", T.StringType(), True)
 MEASUREMENT_STORE = T.StructType(schemas.MEASUREMENTS.fields + [MONTH])
@@ -137,7 +137,10 @@ class Store:
         if not months:
             return []
         current = self.measurements(months)
-        merged = upsert(current, updates).withColumn("month", month_key(F.col("timestamp")))
+        # A delivery is usually far smaller than the months it lands in: after a
+        # checked count, its keys are broadcast so the stored months are not
+        # shuffled to find the replaced rows.
+        merged = upsert(current, broadcast_if_small(updates)).withColumn("month", month_key(F.col("timestamp")))
         self.write_measurement_months(cut_lineage(merged))
         return sorted(months)
 
