@@ -53,6 +53,8 @@ DIGITS = "kind int, bucket int, block long, digits binary, notes binary"
 FLAGS = "kind int, bucket int, block long, flags binary"
 ANCHOR, AROUND, WHOLE = range(3)
 SEVERAL = 4
+# How the two digits of each kind are sent: 96 bits tell windows apart at any size.
+WIDTHS = {ANCHOR: ("<u8", "<u8"), AROUND: ("<u8", "<u4"), WHOLE: ("<u8", "<u4")}
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,7 +63,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        squeeze = zstandard.ZstdCompressor(level=3)
+        squeeze = zstandard.ZstdCompressor(level=5)
         for part in slices(batches, "text"):
             buf, offsets = flat(part.column("text"))
             ids = part.column("id")
@@ -95,11 +97,11 @@ class Suffixes:
         while step < GRAMS:
             lowest = np.minimum(lowest[:-step], lowest[step:])
             step *= 2
-        change = np.zeros(len(self.buf) + 1, dtype=np.int64)
+        change = np.zeros(len(self.buf) + 1, dtype=np.int8)
         long = np.diff(self.offsets) >= window
         np.add.at(change, self.offsets[:-1][long], 1)
         np.add.at(change, self.offsets[1:][long] - window + 1, -1)
-        start = np.flatnonzero(np.cumsum(change[: len(lowest)]))
+        start = np.flatnonzero(np.cumsum(change[: len(lowest)], dtype=np.int8))
         if not len(start):
             return
         anchor = (lowest[start] & PLACE).astype(np.int64)
@@ -113,12 +115,12 @@ class Suffixes:
 
     def anchors(self) -> np.ndarray:
         around = self.surroundings()
-        return np.stack([self.grams, mix(around[:, 0] + (around[:, 1] << np.uint64(1)))], axis=1)
+        return np.stack([self.grams, mix(around[:, 0] + around[:, 1])], axis=1)
 
     def surroundings(self) -> np.ndarray:
         reach = ((self.anchor - self.left) << 32 | (self.right - self.anchor)).astype(np.uint64)
         before, after = self.hasher.spans(self.left, self.anchor), self.hasher.spans(self.anchor, self.right)
-        return np.stack([mix(before + reach), mix(after ^ reach)], axis=1)
+        return np.stack([mix(before + reach), mix(after ^ reach) & PLACE], axis=1)
 
     def starts(self, which: np.ndarray) -> np.ndarray:
         """Starts of all windows of the chosen anchors."""
@@ -127,7 +129,8 @@ class Suffixes:
 
     def windows(self, starts: np.ndarray) -> np.ndarray:
         half = starts + self.window // 2
-        return np.stack([self.hasher.spans(starts, half), self.hasher.spans(half, starts + self.window)], axis=1)
+        first, second = self.hasher.spans(starts, half), self.hasher.spans(half, starts + self.window)
+        return np.stack([mix(first + (second >> np.uint64(32))), second & PLACE], axis=1)
 
 
 def _distinct(digits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +164,17 @@ def _send(kind: int, block: int, digits: np.ndarray, bits: int) -> Iterator[tupl
     cuts = np.flatnonzero(np.diff(bucket)) + 1
     for part, some in zip(np.split(distinct, cuts), np.split(notes, cuts)):
         if len(part):
-            yield kind, int(_bucket_of(part[:1], bits)[0]), block, part.tobytes(), some.tobytes()
+            yield kind, int(_bucket_of(part[:1], bits)[0]), block, _written(kind, part), some.tobytes()
+
+
+def _written(kind: int, digits: np.ndarray) -> bytes:
+    return b"".join(column.astype(width).tobytes() for column, width in zip(digits.T, WIDTHS[kind]))
+
+
+def _read(kind: int, written: bytes, count: int) -> np.ndarray:
+    first, second = WIDTHS[kind]
+    columns = np.frombuffer(written, first, count), np.frombuffer(written, second, offset=8 * count)
+    return np.stack([c.astype(np.uint64) for c in columns], axis=1)
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -202,7 +215,7 @@ def _judge(group: pa.Table) -> pa.Table:
     block is the one that speaks for all their occurrences.
     """
     kind = group.column("kind")[0].as_py()
-    sent = [np.frombuffer(d.as_py(), np.uint64).reshape(-1, 2) for d in group.column("digits")]
+    sent = [_read(kind, d.as_py(), len(n.as_py())) for d, n in zip(group.column("digits"), group.column("notes"))]
     notes = np.frombuffer(b"".join(c.as_py() for c in group.column("notes")), np.uint8)
     digits = np.concatenate(sent)
     if kind == ANCHOR:

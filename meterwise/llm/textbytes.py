@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Texts are worked on in slices of about this many bytes, which bounds memory.
 # A longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _weights = np.random.RandomState(20240229)
 BYTE_WEIGHTS = _weights.randint(0, 1 << 32, 256, dtype=np.uint64) << np.uint64(32) | _weights.randint(
