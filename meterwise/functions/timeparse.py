@@ -91,11 +91,12 @@ def parse_time_seconds(kind: Column, num: Column, text: Column, stamp: Column) -
     """Seconds after midnight of a time cell, or null.
 
     number: a day fraction in [0, 1), rounded to the millisecond and then cut to
-    whole seconds, so 780/86400 gives 780 rather than 779; datetime and time: the
+    whole seconds, so 780/86400 gives 780 rather than 779, and the last instant of
+    a day may give 86400; datetime and time: the
     clock, without sub-seconds; string: ``H[:M[:S]]`` with every part in range.
     """
     frac_seconds = F.floor(F.round(num * F.lit(86400.0), 3))
-    from_number = F.when((num >= 0) & (num < 1), F.when(frac_seconds < 86400, frac_seconds))
+    from_number = F.when((num >= 0) & (num < 1), frac_seconds)
     return (
         F.when(kind == "number", from_number)
         .when(kind.isin("datetime", "time"), _clock_seconds(stamp))

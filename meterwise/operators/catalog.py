@@ -75,6 +75,13 @@ def header_collisions(mapping: DataFrame) -> DataFrame:
     )
 
 
+def refuse_collisions(mapping: DataFrame) -> None:
+    """Raise :class:`CatalogError` if two headers of a table map to one column name."""
+    clash = header_collisions(mapping).limit(1).collect()
+    if clash:
+        raise CatalogError(f"{clash[0]['table_name']}: several headers map to {clash[0]['column_name']!r}")
+
+
 def _present(cell: Column) -> Column:
     return cell.isNotNull() & ~((cell["kind"] == "string") & (cell["text"] == ""))
 
@@ -104,10 +111,7 @@ def _as_bound(cell: Column) -> Column:
 def _rows(named: DataFrame, table: str, wanted: Iterable[str]) -> DataFrame:
     """One row per sheet row of a named table, with one cell struct per wanted column."""
     mapping = column_names(named)
-    collisions = header_collisions(mapping.filter(F.col("table_name") == NAMED_TABLES[table]))
-    clash = collisions.limit(1).collect()
-    if clash:
-        raise CatalogError(f"{NAMED_TABLES[table]}: several headers map to {clash[0]['column_name']!r}")
+    refuse_collisions(mapping.filter(F.col("table_name") == NAMED_TABLES[table]))
     cells = named.filter(F.col("table_name") == NAMED_TABLES[table]).join(
         mapping, ["table_name", "header"], "inner"
     )

@@ -165,7 +165,7 @@ def row_timestamps(parts: DataFrame, strict: bool = False) -> DataFrame:
     """
     if strict:
         t = F.col("time_cell")
-        parts = parts.filter(~((t["kind"] == "number") & (t["num"] == 0)))
+        parts = parts.filter(~F.coalesce((t["kind"] == "number") & (t["num"] == 0), F.lit(False)))
     return (
         parts.withColumn("reading_date", _date_of("date_cell"))
         .withColumn("seconds_of_day", _seconds_of("time_cell", strict))

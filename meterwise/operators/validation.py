@@ -21,11 +21,12 @@ REASONS = ("unknown_tag", "bad_timestamp", "bad_value", "below_min", "above_max"
 def drop_missing(cands: DataFrame) -> DataFrame:
     """Keep candidates whose cell exists, is not empty text and is not a NaN number.
 
-    A number cell without a number counts as empty. Zero and false are values and are kept.
+    A cell without the value of its kind counts as empty. Zero and false are values and are kept.
     """
     kind, num = F.col("kind"), F.col("num")
-    empty_number = (kind == "number") & (num.isNull() | F.isnan(num))
-    return cands.filter(present(kind, F.col("text")) & ~empty_number)
+    no_number = kind.isin("number", "bool") & (num.isNull() | F.isnan(num))
+    no_text = (kind == "string") & F.col("text").isNull()
+    return cands.filter(present(kind, F.col("text")) & ~no_number & ~no_text)
 
 
 def with_value(cands: DataFrame) -> DataFrame:

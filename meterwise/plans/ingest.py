@@ -27,6 +27,8 @@ from meterwise.sources.files import file_name
 
 REJECT_KEY = ["file", "file_time", "row", "col", "reason"]
 OUTCOME_KEY = ["path", "modification_time"]
+# A file is the same arrival only with the same path, time and length.
+ARRIVAL_KEY = [*OUTCOME_KEY, "length"]
 
 
 @dataclass
@@ -109,11 +111,14 @@ def apply_validated(
     as_of: dt.date | str | None,
     period: tuple[dt.datetime, dt.datetime] | None = None,
 ) -> list[str]:
-    """Upsert accepted readings, then write rejects, then the outcome ledger.
+    """Upsert accepted readings, write rejects, refresh rollups, then write the outcome ledger.
+
+    The ledger comes last: until it holds a file, an interrupted run is repeated
+    whole, rollups included.
 
     With ``period``, accepted readings outside it are reported as
     ``out_of_period`` rejects instead of being stored. With ``as_of``, the
-    rollups are brought up to date afterwards. Returns the months touched.
+    rollups are brought up to date. Returns the months touched.
     """
     accepted = result.accepted
     reject_rows = result.rejects
@@ -130,9 +135,9 @@ def apply_validated(
         accepted = validation.within_period(accepted, start, end)
     months = store.upsert_measurements(latest_updates(accepted))
     store.append_new("rejects", reject_rows, REJECT_KEY)
-    store.append_new("file_outcomes", outcome_rows(files, result.counts, now), OUTCOME_KEY)
     if as_of is not None:
         restate_months(store, as_of, months, now)
+    store.append_new("file_outcomes", outcome_rows(files, result.counts, now), OUTCOME_KEY)
     return months
 
 

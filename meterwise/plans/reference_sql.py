@@ -81,7 +81,7 @@ def _seconds(p: str, strict: bool = False) -> str:
         number = f"CASE WHEN {p}_num >= 0 AND {p}_num < 1 AND {h} < 24 THEN {h} * 3600 + {m} * 60 + {s} END"
     else:
         sec = f"floor(round({p}_num * 86400.0, 3))"
-        number = f"CASE WHEN {p}_num >= 0 AND {p}_num < 1 AND {sec} < 86400 THEN {sec} END"
+        number = f"CASE WHEN {p}_num >= 0 AND {p}_num < 1 THEN {sec} END"
     clock = f"hour({p}_dt) * 3600 + minute({p}_dt) * 60 + second({p}_dt)"
     return (f"CAST(CASE WHEN {p}_kind = 'number' THEN {number} "
             f"WHEN {p}_kind IN ('datetime', 'time') THEN {clock} "
@@ -105,7 +105,7 @@ def _cells_ctes(strict: bool = False) -> str:
     for p, c in (("date", 1), ("time", 2)):
         for f in ("kind", "num", "text", "dt"):
             parts.append(f"max(CASE WHEN col = {c} THEN {f} END) AS {p}_{f}")
-    row_filter = "AND NOT (time_kind = 'number' AND time_num = 0)" if strict else ""
+    row_filter = "AND NOT coalesce(time_kind = 'number' AND time_num = 0, false)" if strict else ""
     return f"""
 cells AS (
   SELECT file, CAST(file_time AS TIMESTAMP) AS file_time, row, col, kind, num, text, dt
@@ -149,7 +149,8 @@ candidates AS (
   WHERE c.row >= 40 AND s.ts IS NOT NULL
 ),
 kept AS (
-  SELECT * FROM candidates WHERE {_present('kind', 'text')} AND NOT (kind = 'number' AND isnan(num))
+  SELECT * FROM candidates WHERE {_present('kind', 'text')} AND NOT (kind IN ('number', 'bool') AND (num IS NULL OR isnan(num)))
+    AND NOT (kind = 'string' AND text IS NULL)
 ),
 valued AS (
   SELECT *, {_value('kind', 'num', 'text')} AS value FROM kept

@@ -38,6 +38,7 @@ def refresh_rollups(store: Store, as_of: dt.date | str, now: dt.datetime | None
     Returns ``rollup, row_count`` of the stored tables afterwards.
     """
     as_of = _as_date(as_of)
+    store.forget_refresh()
     stats = cut_lineage(bucket_stats(store.measurements(), store.flat_catalog(), as_of))
     writes = [
         (lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name), months_only=False)) for g in GAUGES
@@ -66,6 +67,7 @@ def restate_months(store: Store, as_of: dt.date | str, months: Iterable[str], no
     stats = cut_lineage(bucket_stats(store.measurements(touched), store.flat_catalog(), as_of))
     kept = store.rollup(COUNTER).filter(~F.col("month").isin(touched)).drop("monthly_reset")
     counter = cut_lineage(counter_part(kept.unionByName(counter_closing(stats))))
+    store.forget_refresh()
     writes = [
         (lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name), months_only=True)) for g in GAUGES
     ]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from meterwise.functions.buckets import FIVE_MINUTES, HALF_HOUR, minute_bucket, month_end, month_key, month_start, time_bucket
 from meterwise.operators import catalog as cat
 from meterwise.operators import dashboard as dash
-from meterwise.operators import rollups, serving, sheet, validation
+from meterwise.operators import rollups, serving, sheet, usage, validation
 from meterwise.operators.enrich import enrich, within_horizon
 from meterwise.operators.upsert import latest_updates, upsert
 from meterwise.plans import ingest
@@ -79,7 +79,9 @@ def store_from_tables(spark, root, label: str, with_measurements: bool = True) -
 # -- catalog workbook --------------------------------------------------------
 
 def _named(spark, root) -> DataFrame:
-    return named_tables.named_table_cells(_read(spark, root, "sheet_cells"), _read(spark, root, "sheet_ranges"))
+    ranges = _read(spark, root, "sheet_ranges")
+    named_tables.require_declared(ranges, list(cat.NAMED_TABLES.values()))
+    return named_tables.named_table_cells(_read(spark, root, "sheet_cells"), ranges)
 
 
 def named_table(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +89,9 @@ def named_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_id_headers(spark: SparkSession, root: str) -> DataFrame:
-    return cat.column_names(_named(spark, root)).select("table_name", "header", "column_name")
+    names = cat.column_names(_named(spark, root)).select("table_name", "header", "column_name")
+    cat.refuse_collisions(names)
+    return names
 
 
 def catalog_clean_buildings(spark: SparkSession, root: str) -> DataFrame:
@@ -289,6 +293,16 @@ def integrated_power_30min(spark: SparkSession, root: str) -> DataFrame:
     return rollups.integrated_power_30min(_measurements(spark, root), _flat(spark, root), AS_OF)
 
 
+def energy_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Energy used per building and day, across meter resets and glitches."""
+    return usage.energy_per_day(_measurements(spark, root), _flat(spark, root))
+
+
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each active sensor fell silent and came back."""
+    return usage.outages(_measurements(spark, root), _flat(spark, root))
+
+
 def _feed(spark, root) -> DataFrame:
     """The dashboard feed from one scan, join and shuffle of the readings."""
     return dash.dashboard_from_stats(rollups.bucket_stats(_measurements(spark, root), _flat(spark, root), AS_OF))
@@ -330,9 +344,11 @@ def route_files_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    from meterwise.plans.arrivals import arrival_outcomes
+    from meterwise.plans.arrivals import process_arrivals
 
-    return arrival_outcomes(_read(spark, root, "logger_files"), _read(spark, root, "tags"), NOW)
+    store = store_from_tables(spark, root, "file-outcomes", with_measurements=False)
+    process_arrivals(store, _read(spark, root, "logger_files"), NOW, None)
+    return store.outcomes()
 
 
 def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:

@@ -195,6 +195,10 @@ class Store:
         rows = self.refresh_state().orderBy(F.col("refreshed_at").desc()).limit(1).collect()
         return rows[0]["as_of"] if rows else None
 
+    def forget_refresh(self) -> None:
+        """Mark the rollups as incomplete, so that a refresh that fails is not trusted."""
+        self._overwrite(self.spark.createDataFrame([], REFRESH_STATE), self.path("refresh_state"))
+
     def record_refresh(self, as_of: dt.date, now: dt.datetime) -> None:
         state = self.spark.createDataFrame([(as_of, now)], REFRESH_STATE)
         self._overwrite(state, self.path("refresh_state"))
