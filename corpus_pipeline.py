@@ -69,10 +69,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and its place there."""
+    """Give every document its shard and its place there, in place of columns of those names."""
     keyed, key = _row_key(docs)
     placed = keyed.withColumn("shard", sharding.descend(F.col("doc_id"), sharding.even_tree(SHARDS)))
-    return sharding.number_rows(placed, "shard", key).select(*docs.columns, "shard", "slot")
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    return sharding.number_rows(placed, "shard", key).select(*kept, "shard", "slot")
 
 
 STAGES = [
