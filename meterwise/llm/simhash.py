@@ -3,13 +3,13 @@
 Two fingerprints that differ in at most three bits are linked; a document's
 component is the smallest ``doc_id`` that can be reached over links.
 
-Fingerprints are cut into four segments of 16 bits that stand in a ring. If all
-four together differ in at most three bits, some segment begins a chain in which
-the first segment differs in none, the first two in at most one, the first three
-in at most two, and all four in at most three (each chain has its proportional
-share of the budget, rounded down). Candidates therefore share a whole segment
-and one half of the next, which is a key of 24 bits, and are tested along the
-chain before the full distance is taken.
+Fingerprints are cut into eight segments of 8 bits that stand in a ring. If all
+eight together differ in at most three bits, some segment begins a chain whose
+first n segments differ in at most n * 3 / 8 bits, rounded down, for every n: the
+first two in none, the first five in at most one, and so on. Candidates
+therefore share the first two segments of a chain and two of the next three,
+which is a key of 32 bits, and are tested along the chain before the full
+distance is taken.
 
 Only distinct fingerprints are compared, so any number of exact copies costs one
 row. What remains grows with the links between different fingerprints.
@@ -32,8 +32,10 @@ from meterwise.session import cut_lineage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-SEGMENTS = 4
-SEGMENT_BITS = 16
+SEGMENTS = 8
+SEGMENT_BITS = 8
+# At most one of the third to fifth segments of a chain differs; each may be the one.
+LOOSE = 3
 HASH_SEED = 42
 
 
@@ -63,16 +65,19 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _segment(fp: Column, i: int) -> Column:
-    return F.shiftrightunsigned(fp, SEGMENT_BITS * (i % SEGMENTS)).bitwiseAND(0xFFFF)
+    return F.shiftrightunsigned(fp, SEGMENT_BITS * (i % SEGMENTS)).bitwiseAND(0xFF)
 
 
 def _chain_keys(fp: Column) -> Column:
-    """One key for each start in the ring and each half of the segment after it."""
+    """One key for each start in the ring and each segment of the chain that may differ."""
     keys = []
     for i in range(SEGMENTS):
-        after = _segment(fp, i + 1)
-        for half, bits in enumerate((after.bitwiseAND(0xFF), F.shiftright(after, 8))):
-            keys.append(F.shiftleft(_segment(fp, i), 8).bitwiseOR(bits) + F.lit((2 * i + half) << 24))
+        for skipped in range(LOOSE):
+            equal = [i, i + 1, *(i + 2 + n for n in range(LOOSE) if n != skipped)]
+            key = F.lit(LOOSE * i + skipped).cast("long")
+            for segment in equal:
+                key = F.shiftleft(key, SEGMENT_BITS).bitwiseOR(_segment(fp, segment))
+            keys.append(key)
     return F.array(*keys)
 
 
@@ -98,7 +103,7 @@ def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return (
         a.join(b, "key")
         .where(F.col("a") < F.col("b"))
-        .where(_chain_holds(F.shiftright("key", 25), differing, max_bits))
+        .where(_chain_holds(F.floor(F.shiftright("key", 4 * SEGMENT_BITS) / LOOSE), differing, max_bits))
         .where(F.bit_count(differing) <= max_bits)
         .select("a", "b")
         .distinct()
