@@ -176,9 +176,11 @@ def clean_catalog(named: DataFrame, now: dt.datetime) -> dict[str, DataFrame]:
 
     The constraint checks read every table many times; a revision is
     dimension-sized, so writing it to the checkpoint folder once is cheap and
-    keeps the check plan from recomputing the workbook extraction.
+    keeps the check plan from recomputing the workbook extraction. Raises
+    :class:`CatalogError` if two headers of a table map to one column name.
     """
     named = cut_lineage(named)
+    refuse_collisions(column_names(named))
     return {
         "buildings": cut_lineage(clean_buildings(named)),
         "locations": cut_lineage(clean_locations(named)),

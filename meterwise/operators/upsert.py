@@ -23,6 +23,12 @@ def latest_updates(updates: DataFrame, order: list[str] | None = None) -> DataFr
     return updates.groupBy(*KEY).agg(F.max_by("value", F.struct(*by)).alias("value"))
 
 
+def latest_deliveries(updates: DataFrame) -> DataFrame:
+    """:func:`latest_updates` with the delivery that each value came in."""
+    last = updates.groupBy(*KEY).agg(F.max(F.struct(*DELIVERY_ORDER, "value")).alias("last"))
+    return last.select(*KEY, "last.value", *(f"last.{c}" for c in DELIVERY_ORDER))
+
+
 def upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Stored rows whose key has no update, plus every (deduplicated) update.
 

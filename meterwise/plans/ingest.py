@@ -19,7 +19,7 @@ from meterwise import schemas
 from meterwise.functions.values import cell_text
 from meterwise.operators import sheet, validation
 from meterwise.operators.sheet import DEFAULT_LAYOUT, FILE_KEY, LoggerLayout
-from meterwise.operators.upsert import latest_updates
+from meterwise.operators.upsert import latest_deliveries
 from meterwise.plans.refresh import refresh_rollups, restate_months
 from meterwise.plans.store import Store
 from meterwise.session import cut_lineage
@@ -29,6 +29,8 @@ REJECT_KEY = ["file", "file_time", "row", "col", "reason"]
 OUTCOME_KEY = ["path", "modification_time"]
 # A file is the same arrival only with the same path, time and length.
 ARRIVAL_KEY = [*OUTCOME_KEY, "length"]
+# The first instant that readings may have, and the first after them.
+Period = tuple[dt.datetime, dt.datetime]
 
 
 @dataclass
@@ -109,18 +111,21 @@ def apply_validated(
     files: DataFrame,
     now: dt.datetime,
     as_of: dt.date | str | None,
-    period: tuple[dt.datetime, dt.datetime] | None = None,
-) -> list[str]:
-    """Upsert accepted readings, write rejects, refresh rollups, then write the outcome ledger.
+    period: Period | None = None,
+    source_tz: str = "UTC",
+    key: list[str] = OUTCOME_KEY,
+) -> tuple[DataFrame, list[str]]:
+    """Store accepted readings and refreshed rollups together, then write rejects and outcomes.
 
     The ledger comes last: until it holds a file, an interrupted run is repeated
-    whole, rollups included.
+    whole.
 
-    With ``period``, accepted readings outside it are reported as
-    ``out_of_period`` rejects instead of being stored. With ``as_of``, the
-    rollups are brought up to date. Returns the months touched.
+    ``source_tz`` is the time zone of the loggers' clocks. With ``period``,
+    accepted readings outside it are reported as ``out_of_period`` rejects instead
+    of being stored. With ``as_of``, the rollups are brought up to date. Returns
+    the outcome rows added and the months touched.
     """
-    accepted = result.accepted
+    accepted = result.accepted.withColumn("timestamp", F.to_utc_timestamp("timestamp", source_tz))
     reject_rows = result.rejects
     if period is not None:
         start, end = period
@@ -133,12 +138,13 @@ def apply_validated(
             "reason",
         ))
         accepted = validation.within_period(accepted, start, end)
-    months = store.upsert_measurements(latest_updates(accepted))
+    with store.transaction():
+        months = store.upsert_measurements(latest_deliveries(accepted))
+        if as_of is not None:
+            restate_months(store, as_of, months, now)
     store.append_new("rejects", reject_rows, REJECT_KEY)
-    if as_of is not None:
-        restate_months(store, as_of, months, now)
-    store.append_new("file_outcomes", outcome_rows(files, result.counts, now), OUTCOME_KEY)
-    return months
+    added = store.append_new("file_outcomes", outcome_rows(files, result.counts, now), key)
+    return added, months
 
 
 def workbook_ingest(
@@ -147,7 +153,7 @@ def workbook_ingest(
     now: dt.datetime,
     as_of: dt.date | str | None,
     layout: LoggerLayout = DEFAULT_LAYOUT,
-    period: tuple[dt.datetime, dt.datetime] | None = None,
+    period: Period | None = None,
 ) -> list[str]:
     """Ingest archived logger cells into the store.
 
@@ -163,7 +169,7 @@ def workbook_ingest(
         F.col("file").alias("path"), F.col("file_time").alias("modification_time"),
         F.lit(None).cast("long").alias("length"), F.lit(None).cast("string").alias("error"),
     )
-    return apply_validated(store, result, files, now, as_of, period)
+    return apply_validated(store, result, files, now, as_of, period)[1]
 
 
 def rebuild_history(
@@ -181,15 +187,13 @@ def rebuild_history(
     """
     tags = store.read("tags")
     result = validate_cells(cells, tags, layout, materialize=True)
-    rebuilt = latest_updates(result.accepted).withColumn("month", F.date_format("timestamp", "yyyy_MM"))
-    empty = store.spark.createDataFrame([], store.measurements().schema)
-    store._overwrite(empty, store.path("measurements"), "month")
-    store.write_measurement_months(cut_lineage(rebuilt))
-    store._overwrite(result.rejects.select(*schemas.columns(schemas.REJECTS)), store.path("rejects"))
     files = sheet.logger_files(cells).select(
         F.col("file").alias("path"), F.col("file_time").alias("modification_time"),
         F.lit(None).cast("long").alias("length"), F.lit(None).cast("string").alias("error"),
     )
-    store._overwrite(outcome_rows(files, result.counts, now), store.path("file_outcomes"))
-    refresh_rollups(store, as_of, now)
+    with store.transaction():
+        store.write_measurements(latest_deliveries(result.accepted))
+        store.write("rejects", result.rejects.select(*schemas.columns(schemas.REJECTS)))
+        store.write("file_outcomes", outcome_rows(files, result.counts, now))
+        refresh_rollups(store, as_of, now)
     return store.measurements().drop("month")

@@ -34,18 +34,16 @@ def refresh_rollups(store: Store, as_of: dt.date | str, now: dt.datetime | None
     """Recompute all five rollups for ``as_of`` and replace each stored table whole.
 
     Nothing from an earlier refresh survives, even in months that are now empty.
-    Any failed write raises, so a caller never records a stale refresh as done.
+    All five become current together; a failed refresh changes nothing.
     Returns ``rollup, row_count`` of the stored tables afterwards.
     """
     as_of = _as_date(as_of)
-    store.forget_refresh()
     stats = cut_lineage(bucket_stats(store.measurements(), store.flat_catalog(), as_of))
-    writes = [
-        (lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name), months_only=False)) for g in GAUGES
-    ]
-    writes.append(lambda: store.write_rollup(COUNTER, counter_part(counter_closing(stats)), months_only=False))
-    run_together(writes)
-    store.record_refresh(as_of, now or dt.datetime.now(dt.timezone.utc))
+    writes = [(lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name))) for g in GAUGES]
+    writes.append(lambda: store.write_rollup(COUNTER, counter_part(counter_closing(stats))))
+    with store.transaction():
+        run_together(writes)
+        store.record_refresh(as_of, now or dt.datetime.now(dt.timezone.utc))
     return rollup_counts(store)
 
 
@@ -56,7 +54,8 @@ def restate_months(store: Store, as_of: dt.date | str, months: Iterable[str], no
     gauge rollups are recomputed and rewritten. A changed closing value can flip
     the reset flag of the next bucket in any later month, so the flags are
     recomputed over all closing values, from the stored ones of untouched
-    months and the new ones of touched months.
+    months and the new ones of touched months. Of the untouched months, only
+    those where a flag changed are rewritten.
     """
     as_of = _as_date(as_of)
     touched = sorted(set(months))
@@ -65,15 +64,16 @@ def restate_months(store: Store, as_of: dt.date | str, months: Iterable[str], no
     if not touched:
         return rollup_counts(store)
     stats = cut_lineage(bucket_stats(store.measurements(touched), store.flat_catalog(), as_of))
-    kept = store.rollup(COUNTER).filter(~F.col("month").isin(touched)).drop("monthly_reset")
-    counter = cut_lineage(counter_part(kept.unionByName(counter_closing(stats))))
-    store.forget_refresh()
-    writes = [
-        (lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name), months_only=True)) for g in GAUGES
-    ]
-    writes.append(lambda: store.write_rollup(COUNTER, counter, months_only=False))
-    run_together(writes)
-    store.record_refresh(as_of, now or dt.datetime.now(dt.timezone.utc))
+    stored = store.rollup(COUNTER).filter(~F.col("month").isin(touched))
+    counter = cut_lineage(counter_part(stored.drop("monthly_reset").unionByName(counter_closing(stats))))
+    flags = ["month", "half_hour_bucket", "tag_id", "monthly_reset"]
+    flipped = counter.filter(~F.col("month").isin(touched)).select(*flags).subtract(stored.select(*flags))
+    restated = touched + [r["month"] for r in flipped.select("month").distinct().collect()]
+    writes = [(lambda g=g: store.write_rollup(g.name, gauge_part(stats, g.name), touched)) for g in GAUGES]
+    writes.append(lambda: store.write_rollup(COUNTER, counter.filter(F.col("month").isin(restated)), restated))
+    with store.transaction():
+        run_together(writes)
+        store.record_refresh(as_of, now or dt.datetime.now(dt.timezone.utc))
     return rollup_counts(store)
 
 

@@ -19,6 +19,7 @@ Standard parameters used by these reports:
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from meterwise.operators import rollups, serving, sheet, usage, validation
 from meterwise.operators.enrich import enrich, within_horizon
 from meterwise.operators.upsert import latest_updates, upsert
 from meterwise.plans import ingest
-from meterwise.plans.catalog_load import load_catalog, replace_catalog
+from meterwise.plans.catalog_load import load_catalog, load_workbooks, replace_catalog
 from meterwise.plans.refresh import refresh_rollups, stored_rollups
 from meterwise.plans.store import Store
 from meterwise.session import configure, fresh_dir
@@ -42,6 +43,8 @@ AS_OF = dt.date(2026, 1, 1)
 NOW = dt.datetime(2027, 1, 1, tzinfo=UTC)
 PERIOD = (dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2031, 1, 1, tzinfo=UTC))
 HISTORY = (dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2027, 1, 1, tzinfo=UTC))
+LOGGER_TZ = "Asia/Tokyo"
+YEAR_END = dt.date(2026, 12, 31)
 CO2 = "CO2"
 QUARTER_HOUR = 900
 
@@ -125,6 +128,13 @@ def catalog_load(spark: SparkSession, root: str) -> DataFrame:
     return load_catalog(store, _read(spark, root, "sheet_cells"), _read(spark, root, "sheet_ranges"), NOW, AS_OF)
 
 
+def catalog_workbook_load(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog in force after loading every raw catalog workbook in turn."""
+    store = store_from_tables(spark, root, "catalog-workbooks", with_measurements=False)
+    load_workbooks(store, _read(spark, root, "catalog_files"), NOW)
+    return store.flat_catalog()
+
+
 def read_catalog_flat(spark: SparkSession, root: str) -> DataFrame:
     return _flat(spark, root)
 
@@ -358,6 +368,15 @@ def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return catch_up(store, _read(spark, root, "logger_files"), AS_OF, NOW)
 
 
+def local_clock_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Readings after ingesting the arrivals of loggers whose clocks run on Tokyo time."""
+    from meterwise.streaming.ingest_stream import catch_up
+
+    store = store_from_tables(spark, root, "local-clock")
+    catch_up(store, _read(spark, root, "arrivals"), AS_OF, NOW, PERIOD, LOGGER_TZ)
+    return store.measurements().drop("month")
+
+
 # -- store jobs --------------------------------------------------------------
 
 def upsert_measurements(spark: SparkSession, root: str) -> DataFrame:
@@ -399,3 +418,16 @@ def late_correction(spark: SparkSession, root: str) -> DataFrame:
     ingest.workbook_ingest(store, _cells(spark, root), NOW, AS_OF)
     return dash.dashboard(stored_rollups(store))
 
+
+def restated_months(spark: SparkSession, root: str) -> DataFrame:
+    """The rollup months that one delivery of late readings rewrites, with their rows."""
+    store = store_from_tables(spark, root, "restated-months")
+    refresh_rollups(store, YEAR_END, NOW)
+    before = store.state()
+    ingest.workbook_ingest(store, _cells(spark, root), NOW, YEAR_END)
+    after, parts = store.state(), []
+    for name in rollups.ROLLUPS:
+        old, new = before.get(f"rollups/{name}", {}), after.get(f"rollups/{name}", {})
+        written = [month for month, version in new.items() if old.get(month) != version]
+        parts.append(store.rollup(name, written).select(F.lit(name).alias("rollup"), "month"))
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("rollup", "month").agg(F.count("*").alias("rows_written"))

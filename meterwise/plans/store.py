@@ -2,23 +2,28 @@
 
 Layout under one root folder (any Hadoop-compatible path)::
 
-    measurements/month=yyyy_MM/   readings, sorted by tag and time inside files
+    commits/                                which folders are current, see plans.commits
+    measurements/version=*/month=yyyy_MM/   readings, sorted by tag and time inside files
     buildings/ locations/ measure_types/ tags/
-    rollups/<name>/month=yyyy_MM/ the five rollups
-    rejects/                      every rejected header, row and cell
-    file_outcomes/                one row per handled file arrival
-    refresh_state/                as_of of the last rollup refresh
-
-Plain Parquet has no transactions, so every write that reads the table it
-replaces materializes its input in the checkpoint folder first, and writes
-are ordered so that a rerun after a failure converges: readings first, then
-rejects, then the outcome ledger, then the rollups.
+    rollups/<name>/version=*/month=yyyy_MM/ the five rollups
+    rejects/                                every rejected header, row and cell
+    file_outcomes/                          one row per handled file arrival
+
+Tables are never changed in place. A write goes to new folders, and all writes of
+one :meth:`Store.transaction` become current together, so a job that dies leaves
+the store as it was. Replaced folders stay for readers that still use them;
+:meth:`Store.replaced_folders` lists them for a clean-up job.
+
+The two ledgers are appended to. Their rows have keys, and a file's outcome is
+written after its readings are current, so a rerun completes what is missing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,73 +32,117 @@ from pyspark.sql import types as T
 from meterwise import schemas
 from meterwise.functions.buckets import month_key
 from meterwise.operators.catalog import flat_catalog
-from meterwise.operators.upsert import upsert
+from meterwise.operators.rollups import COUNTER, ROLLUPS
+from meterwise.operators.upsert import DELIVERY_ORDER, KEY, latest_deliveries
+from meterwise.plans import commits
 from meterwise.session import broadcast_if_small, configure, cut_lineage, run_together
 
 MONTH = T.StructField("month", T.StringType(), True)
-MEASUREMENT_STORE = T.StructType(schemas.MEASUREMENTS.fields + [MONTH])
+# Each reading keeps the delivery it came in, so that an older one never replaces it.
+DELIVERY = [f for f in schemas.CELLS.fields if f.name in DELIVERY_ORDER]
+MEASUREMENT_STORE = T.StructType(schemas.MEASUREMENTS.fields + DELIVERY + [MONTH])
 GAUGE_STORE = T.StructType(schemas.GAUGE_ROLLUP.fields + [MONTH])
 COUNTER_STORE = T.StructType(schemas.COUNTER_ROLLUP.fields + [MONTH])
-REFRESH_STATE = T.StructType([
-    T.StructField("as_of", T.DateType(), True),
-    T.StructField("refreshed_at", T.TimestampType(), True),
-])
+LEDGERS = {"rejects": schemas.REJECTS, "file_outcomes": schemas.OUTCOMES}
 
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self._staged: dict | None = None
 
-    # -- paths and generic I/O -------------------------------------------------
+    # -- commits ---------------------------------------------------------------
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def rollup_path(self, name: str) -> str:
-        return self.path(f"rollups/{name}")
+    def state(self) -> dict:
+        """The current version of each table, by month where it has months."""
+        return self._staged if self._staged is not None else commits.latest(self.spark, self.path("commits"))[1]
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Make all writes inside current together at the end, or none if one fails.
+
+        Reads inside see the writes before them. A transaction within another
+        belongs to it.
+        """
+        if self._staged is not None:
+            yield
+            return
+        number, before = commits.latest(self.spark, self.path("commits"))
+        self._staged = dict(before)
+        try:
+            yield
+            if self._staged != before:
+                commits.publish(self.spark, self.path("commits"), number + 1, self._staged)
+        finally:
+            self._staged = None
+
+    def replaced_folders(self) -> list[str]:
+        """Version folders of which the last commit uses nothing."""
+        state, unused = self.state(), []
+        for name in [*schemas.CATALOG_TABLES, *LEDGERS, "measurements", *(f"rollups/{r}" for r in ROLLUPS)]:
+            used = {f"version={v}" for v in state.get(name, {}).values()}
+            found = commits.names_in(self.spark, self.path(name))
+            unused += [self.path(f"{name}/{n}") for n in found if n.startswith("version=") and n not in used]
+        return unused
+
+    # -- whole tables and tables by month ----------------------------------------
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or schemas.TABLE_SCHEMAS[name]).parquet(self.path(name))
-
-    def _overwrite(self, df: DataFrame, path: str, partition: str | None = None, dynamic: bool = False) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(path)
-
-    def _append(self, df: DataFrame, path: str) -> None:
-        df.write.mode("append").parquet(path)
-
-    def create_empty(self) -> None:
-        """Create every table empty, so readers work before the first delivery."""
-        from meterwise.operators.rollups import COUNTER, GAUGES
-
-        empty = [(MEASUREMENT_STORE, self.path("measurements"), "month")]
-        empty += [(schemas.TABLE_SCHEMAS[n], self.path(n), None) for n in schemas.CATALOG_TABLES]
-        empty += [
-            (schemas.REJECTS, self.path("rejects"), None),
-            (schemas.OUTCOMES, self.path("file_outcomes"), None),
-            (REFRESH_STATE, self.path("refresh_state"), None),
-            (COUNTER_STORE, self.rollup_path(COUNTER), "month"),
+        schema = schema or schemas.TABLE_SCHEMAS[name]
+        version = self.state().get(name, {}).get("")
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(f"{name}/version={version}"))
+
+    def write(self, name: str, df: DataFrame) -> None:
+        """Replace a whole table."""
+        version = uuid.uuid4().hex
+        with self.transaction():
+            df.write.parquet(self.path(f"{name}/version={version}"))
+            self._staged[name] = {"": version}
+
+    def read_months(self, name: str, schema: T.StructType, months: Iterable[str] | None = None) -> DataFrame:
+        """A table with its ``month`` key; ``months`` leaves the others unread."""
+        chosen = None if months is None else set(months)
+        folders = [
+            self.path(f"{name}/version={version}/month={month}")
+            for month, version in sorted(self.state().get(name, {}).items()) if chosen is None or month in chosen
         ]
-        empty += [(GAUGE_STORE, self.rollup_path(g.name), "month") for g in GAUGES]
-        run_together([
-            (lambda s=schema, p=path, m=part: self._overwrite(self.spark.createDataFrame([], s), p, m))
-            for schema, path, part in empty
-        ])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders).drop("version")
+
+    def write_months(self, name: str, df: DataFrame, order: list[str], months: Iterable[str] | None = None) -> None:
+        """Replace a table that carries ``month``: all of it, or only ``months``.
+
+        Rows are range-partitioned by month and ``order``, so each task writes one
+        contiguous slice, files stay sorted, and Parquet statistics let filters
+        on these columns skip row groups. Adaptive execution sizes the slices.
+        """
+        version = uuid.uuid4().hex
+        with self.transaction():
+            df.repartitionByRange("month", *order).sortWithinPartitions("month", *order).write.partitionBy(
+                "month").parquet(self.path(f"{name}/version={version}"))
+            folders = commits.names_in(self.spark, self.path(f"{name}/version={version}"))
+            written = {n.removeprefix("month="): version for n in folders if n.startswith("month=")}
+            replaced = None if months is None else set(months)
+            kept = {} if replaced is None else {m: v for m, v in self.state().get(name, {}).items() if m not in replaced}
+            self._staged[name] = kept | written
 
     def import_tables(self, source: dict[str, DataFrame]) -> None:
         """Load existing catalog and measurement tables into a new store."""
-        self.create_empty()
         actions = [
             (lambda n=name: self.replace_table(n, source[n]))
             for name in schemas.CATALOG_TABLES if name in source
         ]
         if "measurements" in source:
-            actions.append(lambda: self.write_measurement_months(
-                source["measurements"].withColumn("month", month_key(F.col("timestamp")))))
-        run_together(actions)
+            actions.append(lambda: self.write_measurements(source["measurements"]))
+        with self.transaction():
+            run_together(actions)
 
     # -- catalog ---------------------------------------------------------------
 
@@ -106,42 +155,38 @@ class Store:
 
     def replace_table(self, name: str, df: DataFrame) -> None:
         schema = schemas.TABLE_SCHEMAS[name]
-        self._overwrite(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), self.path(name))
+        self.write(name, df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
 
     # -- measurements ----------------------------------------------------------
 
     def measurements(self, months: Iterable[str] | None = None) -> DataFrame:
-        """Stored readings with their ``month`` key; ``months`` prunes partitions."""
-        df = self.spark.read.schema(MEASUREMENT_STORE).parquet(self.path("measurements"))
-        if months is not None:
-            df = df.filter(F.col("month").isin(sorted(set(months))))
-        return df
-
-    def write_measurement_months(self, df: DataFrame) -> None:
-        """Rewrite exactly the months present in ``df`` (which carries ``month``).
-
-        Rows are range-partitioned on (month, tag, time), so each task writes one
-        contiguous slice, files stay sorted by tag and time, and Parquet
-        statistics let tag and time filters skip row groups.
-        """
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.select("timestamp", "tag_id", "value", "month").repartitionByRange(
-            parts, "month", "tag_id", "timestamp"
-        ).sortWithinPartitions("month", "tag_id", "timestamp")
-        self._overwrite(ordered, self.path("measurements"), "month", dynamic=True)
+        """Stored readings with their ``month`` key; ``months`` leaves the others unread."""
+        return self.read_months("measurements", MEASUREMENT_STORE, months).select("timestamp", "tag_id", "value", "month")
+
+    def write_measurements(self, df: DataFrame, months: Iterable[str] | None = None) -> None:
+        """Replace all readings, or those of ``months``. Readings without a delivery are older than any."""
+        columns = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in MEASUREMENT_STORE.fields if f.name != "month"]
+        keyed = df.select(*columns, month_key(F.col("timestamp")).alias("month"))
+        self.write_months("measurements", keyed, ["tag_id", "timestamp"], months)
 
     def upsert_measurements(self, updates: DataFrame) -> list[str]:
-        """Merge deduplicated updates into the months they touch; return those months."""
-        updates = cut_lineage(updates.select("timestamp", "tag_id", "value"))
+        """Merge updates (see :func:`latest_deliveries`) into their months; return those months.
+
+        For each key the latest delivery wins, whether it arrives now or came before.
+        """
+        updates = cut_lineage(updates)
         months = [r["month"] for r in updates.select(month_key(F.col("timestamp")).alias("month")).distinct().collect()]
         if not months:
             return []
-        current = self.measurements(months)
+        stored = self.read_months("measurements", MEASUREMENT_STORE, months).drop("month")
         # A delivery is usually far smaller than the months it lands in: after a
         # checked count, its keys are broadcast so the stored months are not
         # shuffled to find the replaced rows.
-        merged = upsert(current, broadcast_if_small(updates)).withColumn("month", month_key(F.col("timestamp")))
-        self.write_measurement_months(cut_lineage(merged))
+        keys = broadcast_if_small(updates.select(*KEY))
+        rivals = stored.filter(F.col("file_time").isNotNull()).join(keys, KEY, "left_semi")
+        winners = cut_lineage(latest_deliveries(updates.unionByName(rivals)))
+        self.write_measurements(stored.join(keys, KEY, "left_anti").unionByName(winners), months)
         return sorted(months)
 
     # -- ledgers ---------------------------------------------------------------
@@ -154,7 +199,7 @@ class Store:
         that range is pushed to the scan, and Parquet statistics skip the rest
         of a ledger that grows with every delivery.
         """
-        schema = schemas.REJECTS if name == "rejects" else schemas.OUTCOMES
+        schema = LEDGERS[name]
         time_col = "file_time" if name == "rejects" else "modification_time"
         rows = cut_lineage(rows.select(*schemas.columns(schema)))
         lo, hi = rows.agg(F.min(time_col), F.max(time_col)).collect()[0]
@@ -162,7 +207,10 @@ class Store:
             return rows
         existing = self.read(name, schema).filter(F.col(time_col).between(lo, hi)).select(*key)
         fresh = cut_lineage(rows.join(existing, key, "left_anti"))
-        self._append(fresh, self.path(name))
+        with self.transaction():
+            version = self.state().get(name, {}).get("") or uuid.uuid4().hex
+            fresh.write.mode("append").parquet(self.path(f"{name}/version={version}"))
+            self._staged[name] = {"": version}
         return fresh
 
     def outcomes(self) -> DataFrame:
@@ -173,32 +221,18 @@ class Store:
 
     # -- rollups ---------------------------------------------------------------
 
-    def rollup(self, name: str) -> DataFrame:
-        from meterwise.operators.rollups import COUNTER
+    def rollup(self, name: str, months: Iterable[str] | None = None) -> DataFrame:
+        return self.read_months(f"rollups/{name}", COUNTER_STORE if name == COUNTER else GAUGE_STORE, months)
 
-        schema = COUNTER_STORE if name == COUNTER else GAUGE_STORE
-        return self.spark.read.schema(schema).parquet(self.rollup_path(name))
-
-    def write_rollup(self, name: str, df: DataFrame, months_only: bool) -> None:
-        """Replace a rollup whole, or only the months present in ``df``."""
-        from meterwise.operators.rollups import COUNTER
-
-        bucket = "half_hour_bucket" if name == COUNTER else "time_bucket"
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.repartitionByRange(parts, "month", bucket).sortWithinPartitions("month", bucket)
-        self._overwrite(ordered, self.rollup_path(name), "month", dynamic=months_only)
-
-    def refresh_state(self) -> DataFrame:
-        return self.read("refresh_state", REFRESH_STATE)
+    def write_rollup(self, name: str, df: DataFrame, months: Iterable[str] | None = None) -> None:
+        """Replace a rollup whole, or only ``months`` of it."""
+        self.write_months(f"rollups/{name}", df, ["half_hour_bucket" if name == COUNTER else "time_bucket"], months)
 
     def last_as_of(self) -> dt.date | None:
-        rows = self.refresh_state().orderBy(F.col("refreshed_at").desc()).limit(1).collect()
-        return rows[0]["as_of"] if rows else None
-
-    def forget_refresh(self) -> None:
-        """Mark the rollups as incomplete, so that a refresh that fails is not trusted."""
-        self._overwrite(self.spark.createDataFrame([], REFRESH_STATE), self.path("refresh_state"))
+        """The date for which the current rollups were computed."""
+        as_of = self.state().get("refresh", {}).get("as_of")
+        return dt.date.fromisoformat(as_of) if as_of else None
 
     def record_refresh(self, as_of: dt.date, now: dt.datetime) -> None:
-        state = self.spark.createDataFrame([(as_of, now)], REFRESH_STATE)
-        self._overwrite(state, self.path("refresh_state"))
+        with self.transaction():
+            self._staged["refresh"] = {"as_of": as_of.isoformat(), "refreshed_at": now.isoformat()}

@@ -165,6 +165,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "sheet_cells": CELLS,
     "sheet_ranges": RANGES,
     "logger_files": FILES,
+    "catalog_files": FILES,
+    "arrivals": FILES,
 }
 
 CATALOG_TABLES = ("buildings", "locations", "measure_types", "tags")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -52,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = os.path.join(warehouse_dir(spark), "_checkpoints")
+        configured = f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -68,15 +67,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the warehouse for one job run's tables."""
-    return os.path.join(warehouse_dir(spark), "meterwise_runs", f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{warehouse_dir(spark)}/meterwise_runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def broadcast_rows_limit(spark: SparkSession) -> int:
