@@ -236,3 +236,18 @@ class Store:
     def record_refresh(self, as_of: dt.date, now: dt.datetime) -> None:
         with self.transaction():
             self._staged["refresh"] = {"as_of": as_of.isoformat(), "refreshed_at": now.isoformat()}
+
+    def forget_refresh(self) -> None:
+        """Mark the rollups as out of date, so that the next restatement computes them anew."""
+        with self.transaction():
+            self._staged.pop("refresh", None)
+
+    # -- catalog revisions -----------------------------------------------------
+
+    def last_revision(self) -> int:
+        """The time of the last catalog workbook tried, in microseconds since 1970."""
+        return self.state().get("catalog", {}).get("tried_to", 0)
+
+    def record_revision(self, tried_to: int) -> None:
+        with self.transaction():
+            self._staged["catalog"] = {"tried_to": tried_to}

@@ -155,6 +155,9 @@ OUTCOMES = _struct(
     ("processed_at", TS),
 )
 
+# Files with the instant at which each one came in.
+ARRIVALS = T.StructType(FILES.fields + [T.StructField("arrived_at", TS)])
+
 # Names of the stored tables, by schema.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "buildings": BUILDINGS,
@@ -166,7 +169,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "sheet_ranges": RANGES,
     "logger_files": FILES,
     "catalog_files": FILES,
-    "arrivals": FILES,
+    "arrivals": ARRIVALS,
 }
 
 CATALOG_TABLES = ("buildings", "locations", "measure_types", "tags")
