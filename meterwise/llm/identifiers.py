@@ -7,10 +7,13 @@ these, every word with digits is a candidate, and its context gives two lexical
 patterns: the words before it, and the word before with the word after.
 
 Patterns and the identifiers they surround form a bipartite graph. A few rounds
-carry scores over it: a pattern scores by the share of its identifiers that are
-known to be of a kind, an identifier by the patterns that found it. A pattern that
-enough different identifiers support and that is sure enough then marks all
-identifiers in its context, seen before or not.
+carry scores over it: a pattern scores by how many of its labelled words are of one
+kind, an identifier by the patterns that found it. Labelled are the seeds, the
+identifiers found in earlier rounds, and words that are known to be none: years,
+dates, and numbers too long for a phone that fail the check digit of a card. Words
+without a label count neither for a pattern nor against it. A pattern that enough
+different identifiers support and that is sure enough marks all identifiers in its
+context, and these support further patterns in the next round.
 
 Everything runs as DataFrame operations. Only documents with candidates leave
 rows in the graph, counts are combined before they are shuffled, and joins are
@@ -42,6 +45,9 @@ CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # A word with at least four digits, or digits grouped as in a number.
 CANDIDATE = r"(?<![A-Za-z0-9_-])(?=(?:[A-Za-z_-]*+[0-9]){4})[A-Za-z0-9_-]++"
+# Candidates that are no identifier: years and dates, and long numbers, as those that pass as cards are seeds.
+NO_IDENTIFIER = r"^(?:(?:19|20)[0-9]{2}(?:[_-][01]?[0-9][_-][0-3]?[0-9])?|[0-9](?:[_-]?[0-9]){15}[0-9_-]*+)$"
+NO_KIND = len(KINDS)
 
 ROUNDS = 3
 MIN_SUPPORT = 5
@@ -122,30 +128,34 @@ def _patterns(span: Column) -> Column:
 def sure_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Score the graph of ``(pattern, found, kind)`` and return ``(pattern, kind, confidence)``.
 
-    ``kind`` is set for seeds. In each round a pattern's confidence in a kind is
-    the mean score of its identifiers, and an identifier that is no seed takes the
-    score of its surest pattern.
+    ``kind`` is set for seeds, and ``NO_KIND`` for words known to be no identifier.
+    In each round a pattern's confidence in a kind is the summed score of its
+    identifiers of that kind over the number of its labelled words, and an
+    identifier that is no seed takes kind and score of its surest pattern.
     """
     edges = edges.groupBy("pattern", "found").agg(F.min("kind").alias("kind"))
-    supported = edges.where("kind is not null").groupBy("pattern").count().where(F.col("count") >= 2)
-    edges = cut_lineage(edges.join(supported.select("pattern"), "pattern", "left_semi"))
-    known = edges.where("kind is not null").select("pattern", "found", "kind", F.lit(1.0).alias("score"))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
-    scored, confident = known, None
+    # Whatever is learned, a pattern with fewer identifiers cannot get enough support.
+    identifiers = F.count_if(F.col("kind").isNull() | (F.col("kind") < NO_KIND))
+    usable = edges.groupBy("pattern").agg(identifiers.alias("most")).where(F.col("most") >= MIN_SUPPORT)
+    edges = cut_lineage(edges.join(usable.select("pattern"), "pattern", "left_semi"))
+    known = edges.where("kind is not null").select("pattern", "kind", F.lit(1.0).alias("score"))
+    unknown = edges.where("kind is null").drop("kind")
+    labelled, confident = known, None
     for _ in range(rounds):
+        by_kind = labelled.groupBy("pattern", "kind").agg(F.sum("score").alias("score"), F.count("*").alias("support"))
+        surest = F.max(F.when(F.col("kind") < NO_KIND, F.struct("score", (-F.col("kind")).alias("order"), "support", "kind")))
         confident = (
-            scored.groupBy("pattern", "kind").agg(F.sum("score").alias("score"), F.count("*").alias("support"))
-            .join(sizes, "pattern")
-            .select("pattern", "kind", (F.col("score") / F.col("size")).alias("confidence"), "support")
+            by_kind.groupBy("pattern").agg(surest.alias("best"), F.sum("support").alias("size"))
+            .select("pattern", "best.kind", (F.col("best.score") / F.col("size")).alias("confidence"), "best.support")
             .where((F.col("support") >= MIN_SUPPORT) & (F.col("confidence") >= MIN_CONFIDENCE))
         )
         confident = cut_lineage(confident)
         learned = (
-            edges.where("kind is null").drop("kind").join(confident, "pattern")
-            .groupBy("found", "kind").agg(F.max("confidence").alias("score"))
+            unknown.join(confident, "pattern")
+            .groupBy("found").agg(F.min(F.struct((-F.col("confidence")).alias("order"), "kind", "confidence")).alias("best"))
+            .select("found", "best.kind", F.col("best.confidence").alias("score"))
         )
-        spread = edges.where("kind is null").drop("kind").join(learned, "found").select("pattern", "found", "kind", "score")
-        scored = known.union(spread)
+        labelled = known.union(unknown.join(learned, "found").select("pattern", "kind", "score"))
     return confident.select("pattern", "kind", "confidence")
 
 
@@ -164,8 +174,9 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     apart = lambda c: ~F.exists("seeds", lambda s: (s["span"]["start"] < c["end"]) & (c["start"] < s["span"]["end"]))
     found = cut_lineage(found.withColumn("candidates", F.filter("candidates", apart)))
 
+    labelled = lambda c: F.struct(F.when(c["found"].rlike(NO_IDENTIFIER), NO_KIND).alias("kind"), c.alias("span"))
     occurrences = found.select(
-        "id", "_text", F.explode(F.concat("seeds", F.transform("candidates", lambda c: F.struct(F.lit(None).cast("int").alias("kind"), c.alias("span"))))).alias("o")
+        "id", "_text", F.explode(F.concat("seeds", F.transform("candidates", labelled))).alias("o")
     ).select("id", "_text", "o.kind", "o.span", F.explode(_patterns(F.col("o.span"))).alias("pattern"))
     sure = sure_patterns(occurrences.select("pattern", F.col("span.found").alias("found"), "kind"))
     learned = (

@@ -157,6 +157,21 @@ def test_seed_patterns_and_context_find_identifiers(spark):
     assert found[52]["base"] == found[53]["base"] == []
 
 
+def test_identifiers_found_by_context_lead_to_further_contexts(spark):
+    # Numbers made up for the test.
+    rows = [(i, f"note {i} please dial +1 (555) 010-{1000 + i} today or write") for i in range(12)]
+    rows += [(100 + i, f"é please dial 55501998{10 + i} today") for i in range(30)]
+    rows += [(200 + i, f"her desk line 55501998{10 + i} rings") for i in range(8)] + [(300, "her desk line 5550177001 rings")]
+    # As many phone numbers as years: no sign of either.
+    rows += [(400 + i, f"born before +1 (555) 020-{1000 + i} x") for i in range(9)] + [(500 + i, f"born before {1950 + i} y") for i in range(9)]
+    rows += [(600, "born before 5550166001 z")]
+    found = {r["doc_id"]: r["learned"] for r in identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    named = lambda i: [(identifiers.KINDS[s["kind"]], s["start"], s["end"]) for s in found[i]]
+    assert all(named(100 + i) == [("phone", 14, 24)] for i in range(30))
+    assert all(named(i) == [("phone", 14, 24)] for i in (*range(200, 208), 300))
+    assert not any(found[i] for i in (*range(400, 409), *range(500, 509), 600))
+
+
 def test_main_text_leaves_out_what_is_not_the_article():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
     <header><h2>Site</h2></header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
