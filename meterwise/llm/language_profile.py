@@ -1,10 +1,11 @@
 """Quality rules from how far a document's profile lies from its language.
 
 A document's profile is two histograms: its characters by class, and its common
-words. The reference of a language is the sum of the profiles of its documents
+words, with one bin for all others. The reference of a language is the sum of the profiles of its documents
 over the whole corpus. A document is rejected if the Jensen-Shannon distance of
 either histogram from the reference exceeds a limit. Short documents have noisy
-histograms, so each comparison needs a minimum length.
+histograms, so each comparison needs a minimum length, and the limit for words is
+wider for texts of few words.
 
 Plain counts come with the profile: words, symbols, repeated lines and words in
 repeated runs. Documents that fail the base rules on them do not shape a
@@ -41,11 +42,14 @@ le la les et est des en un une du dans que qui pour pas par sur au avec plus ne
 el los las y que de es una por con para del se no su al lo como más o pero sus le ha
 """.split()
 
-# A comparison needs this many characters or common words to be meaningful.
+# A comparison needs this many characters or words to be meaningful.
 MIN_CHARS = 200
-MIN_COMMON_WORDS = 40
+MIN_COMPARED_WORDS = 40
 MAX_CHAR_DISTANCE = 0.30
-MAX_WORD_DISTANCE = 0.60
+# A text of n words lies about 2.4 / sqrt(n) from its own language by chance, and a
+# list without common words 0.3 or more at any length. The limit runs between the two.
+MAX_WORD_DISTANCE = 0.20
+WORD_DISTANCE_NOISE = 1.0
 
 CLASSES = ["lower", "upper", "digit", "space", "punctuation", "symbol", "other"]
 _CLASS = np.full(256, CLASSES.index("other"), dtype=np.uint8)
@@ -119,7 +123,9 @@ def measure(texts: pa.Array, common_words: list[str]) -> dict[str, pa.Array]:
     at = np.minimum(np.searchsorted(listed[place], terms), len(place) - 1)
     known = listed[place][at] == terms
     owner = np.repeat(np.arange(n), np.diff(terms_first))
-    common = np.bincount(owner[known] * len(place) + place[at[known]], minlength=n * len(place)).reshape(n, -1)
+    # All other words share the last place.
+    term = np.where(known, place[at], len(place))
+    common = np.bincount(owner * (len(place) + 1) + term, minlength=n * (len(place) + 1)).reshape(n, -1)
 
     lists = lambda table: pa.ListArray.from_arrays(
         pa.array(np.arange(n + 1) * table.shape[1], pa.int32()), pa.array(table.ravel().astype(np.int64))
@@ -180,7 +186,7 @@ def references(profiled: DataFrame, language: str = "lang") -> DataFrame:
     def summed(name: str, size: int) -> Column:
         return F.array(*(F.sum(F.col(name)[i].cast("double")) for i in range(size)))
 
-    sizes = {"chars": len(CLASSES), "common": len(dict.fromkeys(COMMON_WORDS))}
+    sizes = {"chars": len(CLASSES), "common": len(dict.fromkeys(COMMON_WORDS)) + 1}
     return (
         profiled.where(~base_failed())
         .groupBy(F.col(language).alias("_language"))
@@ -198,10 +204,11 @@ def judge(profiled: DataFrame, language: str = "lang") -> DataFrame:
     enough = lambda name, least: (_total(F.col(name)) >= least) & (_total(F.col(f"_{name}")) > 0)
     distance = lambda name, least: F.when(enough(name, least), jensen_shannon_distance(F.col(name), F.col(f"_{name}")))
     near = lambda name, most: F.coalesce(F.col(name) <= most, F.lit(True))
+    most_words = MAX_WORD_DISTANCE + WORD_DISTANCE_NOISE / F.sqrt(F.greatest(_total(F.col("common")), F.lit(1.0)))
     return (
         joined.withColumn("base_failed", base_failed())
         .withColumn("char_distance", distance("chars", MIN_CHARS))
-        .withColumn("word_distance", distance("common", MIN_COMMON_WORDS))
-        .withColumn("kept", ~F.col("base_failed") & near("char_distance", MAX_CHAR_DISTANCE) & near("word_distance", MAX_WORD_DISTANCE))
+        .withColumn("word_distance", distance("common", MIN_COMPARED_WORDS))
+        .withColumn("kept", ~F.col("base_failed") & near("char_distance", MAX_CHAR_DISTANCE) & near("word_distance", most_words))
         .drop("_language", "_chars", "_common", "chars", "common")
     )

@@ -144,6 +144,17 @@ def test_profiles_reject_odd_text_and_keep_prose(spark):
     assert not found[100]["base_failed"] and found[103]["n_dup_lines"] == 11
 
 
+def test_long_texts_without_common_words_are_rejected(spark):
+    usual = "the of and in is that to it for was on are with as be at by this from an".split()
+    mixed = lambda n: " ".join(w for pair in zip(RANDOM.choices(usual, k=n), RANDOM.choices(VOCABULARY, k=n)) for w in pair)
+    rare = [w for w in VOCABULARY if w not in language_profile.COMMON_WORDS]
+    rows = [(i, "en", mixed(30 + 20 * i)) for i in range(30)] + [(100 + i, "en", " ".join(RANDOM.choices(rare, k=200 + 300 * i))) for i in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = {r["doc_id"]: r for r in language_profile.judge(cut_lineage(language_profile.profile(table))).collect()}
+    assert all(found[i]["kept"] for i in range(30))
+    assert not any(found[i]["kept"] or found[i]["base_failed"] for i in (100, 101, 102))
+
+
 def test_seed_patterns_and_context_find_identifiers(spark):
     # Addresses and numbers made up for the test.
     rows = [(i, f"note {i} please dial +1 (555) 010-{1000 + i} today or write") for i in range(12)]
