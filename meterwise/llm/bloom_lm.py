@@ -5,10 +5,9 @@ The model interpolates two estimates of a token given the one before it:
     P(w | h) = PAIR_SHARE * count(h, w) / count(h) + (1 - PAIR_SHARE) * (count(w) + 1) / (N + V + 1)
 
 Counts of single tokens are exact. Counts of pairs are kept in a log-frequency
-Bloom filter: a pair seen at least 2, 4, 8, ... times is entered once for each of
+Bloom filter: a pair seen at least 1, 2, 4, 8, ... times is entered once for each of
 these levels. Scoring probes level after level until one is missing, and takes
-the last level found as the count. Pairs seen once are left to the second
-estimate. A false positive needs all bits of a level to be set by others, and
+the last level found as the count. A false positive needs all bits of a level to be set by others, and
 each further level needs another such accident.
 
 The model is built in buckets by hash, each by one task. For scoring, buckets are
@@ -109,8 +108,8 @@ def probe_positions(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndar
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bits of a filter in which each key stands at all levels up to the log of its count."""
-    levels = np.log2(np.maximum(counts, 1)).astype(np.int64)
+    """The bits of a filter in which each key stands at level 1 and one more for each doubling of its count."""
+    levels = np.log2(counts).astype(np.int64) + 1
     size = max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8)
     bits = np.zeros(size, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -120,7 +119,7 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def probe_counts(keys: np.ndarray, packed: np.ndarray) -> np.ndarray:
-    """The count of each key as far as the filter tells: 0, 2, 4, 8, ..."""
+    """The count of each key as far as the filter tells: 0, 1, 2, 4, 8, ..."""
     counts = np.zeros(len(keys), dtype=np.int64)
     left, level = np.arange(len(keys)), 1
     while len(left):
@@ -128,7 +127,7 @@ def probe_counts(keys: np.ndarray, packed: np.ndarray) -> np.ndarray:
         for at in probe_positions(keys[left], level, 8 * len(packed)):
             present &= (packed[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
         left = left[present]
-        counts[left] = 1 << level
+        counts[left] = 1 << (level - 1)
         level += 1
     return counts
 
@@ -161,10 +160,9 @@ def fit(docs: DataFrame, text_col: str = "text") -> Model:
             read = lambda name, dtype: np.frombuffer(b"".join(v.as_py() for v in own.column(name)), dtype)
             totals.append(_merged(read("keys", "<u8"), read("counts", "<i4").astype(np.int64)))
         (words, counts), (pairs, pair_counts) = totals
-        several = pair_counts > 1
         row = {
             "bucket": [key[0].as_py()], "words": [words.tobytes()], "counts": [counts.astype("<i8").tobytes()],
-            "filter": [build_filter(pairs[several], pair_counts[several]).tobytes()],
+            "filter": [build_filter(pairs, pair_counts).tobytes()],
             "n_tokens": [int(counts.sum())], "n_distinct": [len(words)],
         }
         return pa.table(row).cast(pa.schema([("bucket", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()),

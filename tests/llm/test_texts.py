@@ -133,6 +133,17 @@ def test_filter_never_forgets_a_count():
     assert (bloom_lm.probe_counts(others, packed) > 0).mean() < 0.01
 
 
+def test_filter_holds_pairs_seen_once(spark):
+    import numpy as np
+
+    keys = np.random.RandomState(4).randint(0, 2**62, 5000).astype(np.uint64)
+    counts = bloom_lm.probe_counts(keys, bloom_lm.build_filter(keys, np.ones(5000, dtype=np.int64)))
+    assert (counts >= 1).all() and (counts == 1).mean() > 0.98
+    once = spark.createDataFrame([(1, "one two three four"), (2, "four two one three")], "doc_id long, text string")
+    seen, mixed = sorted(bloom_lm.score(once, bloom_lm.fit(once.where("doc_id = 1"))).collect())
+    assert seen["base_score"] == pytest.approx(mixed["base_score"]) and seen["score"] > mixed["score"] + 1
+
+
 def test_profiles_reject_odd_text_and_keep_prose(spark):
     plain = "the river and the town of that time was in the valley , and it is for you to see as it was on that day with them "
     rows = [(i, "en", f"{plain} word{i} " + " ".join(RANDOM.sample(plain.split(), 24)) + " " + prose(40)) for i in range(20)]
