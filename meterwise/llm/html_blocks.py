@@ -4,8 +4,9 @@ A page is read as a flat sequence of text blocks: runs of text without a block
 tag in between. Each block is described by its own word count and link density,
 those of the blocks before and after it, and two flags for the elements around
 it: whether they name something that is not the article (navigation, a footer, an
-advert, comments, ...), and whether they name the article. A decision tree trained
-on the labelled blocks below tells text from the rest.
+advert, comments, ...), and whether they name the article. Elements around the
+page's main element or first article are never beside it, whatever they are called.
+A decision tree trained on the labelled blocks below tells text from the rest.
 
 Character references are decoded, white space inside a block becomes one space,
 and the kept blocks are joined by line feeds.
@@ -45,6 +46,11 @@ OUTSIDE_NAMES = (
     "sidebar signup social sponsor sponsored subscribe toolbar widget"
 ).split()
 
+# A class such as "has-sidebar" tells what an element holds, not what it is.
+_HOLDS = re.compile(r"(?<!\S)(?:has|with)[-_]\S+", re.IGNORECASE)
+# An article in one of these is a teaser.
+TEASER_PLACES = "nav footer aside menu dialog".split()
+
 ARTICLE_NAMES = "article entry post story".split()
 
 _TAG = re.compile(
@@ -83,12 +89,15 @@ LABELLED_PAGES = """
 """
 
 
-def _place(tag: str, attributes: str) -> tuple[bool, bool]:
+def _place(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element names something beside the article, and whether it names the article."""
-    outside, article = tag in OUTSIDE, tag in ("article", "main")
+    if tag in ("html", "body"):
+        return False, False
+    outside, article = tag in OUTSIDE or tag == "header" and not in_article, tag in ("article", "main")
     for name, *values in _NAMES.findall(attributes):
-        words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", "".join(values))
-        words = {w.lower() for w in words}
+        words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _HOLDS.sub("", "".join(values)))
+        # The header of an article has its title.
+        words = {w.lower() for w in words} - ({"header"} if in_article else set())
         outside |= not words.isdisjoint(OUTSIDE_ROLES if name.lower() == "role" else OUTSIDE_NAMES)
         article |= not words.isdisjoint(ARTICLE_NAMES)
     return outside, article
@@ -96,9 +105,12 @@ def _place(tag: str, attributes: str) -> tuple[bool, bool]:
 
 def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     """``(text, words in links, outside, article)`` for every text block of a page."""
-    found: list[tuple[str, int, bool, bool]] = []
-    stack: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, outside, article
-    hidden = outside = article = linked = False
+    found: list[tuple[str, int, int, bool]] = []  # text, words in links, element, article
+    stack: list[tuple[str, bool, int, bool]] = []  # tag, hidden, element, article
+    # Each element's parent and whether it stands beside the article; element 0 is the page.
+    parents, beside = [0], [False]
+    hidden = article = linked = reached = False
+    element = 0
     pieces: list[str] = []
     link_words = at = 0
 
@@ -106,7 +118,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         nonlocal link_words
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append((text, link_words, outside, article and not outside))
+            found.append((text, link_words, element, article))
         pieces.clear()
         link_words = 0
 
@@ -140,12 +152,20 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             at = end.end() if end else len(html)
             continue
         elif name not in VOID and (name in BLOCK or name in HIDDEN) and name != "p":
-            beside, inside = _place(name, tag[3])
-            beside |= name == "header" and not article
-            stack.append((name, hidden or name in HIDDEN, outside or beside, article or inside))
-        _, hidden, outside, article = stack[-1] if stack else ("", False, False, False)
+            named, inside = _place(name, tag[3], article)
+            parents.append(element)
+            beside.append(named)
+            stack.append((name, hidden or name in HIDDEN, len(parents) - 1, article or inside))
+            teaser = reached or any(open_tag in TEASER_PLACES for open_tag, *_ in stack)
+            if name == "main" or name == "article" and not teaser:
+                reached = True
+                for _, _, around, _ in stack:
+                    beside[around] = False
+        _, hidden, element, article = stack[-1] if stack else ("", False, 0, False)
     close()
-    return found
+    for i, parent in enumerate(parents):
+        beside[i] |= beside[parent]
+    return [(text, linked, beside[i], article and not beside[i]) for text, linked, i, article in found]
 
 
 def features(described: list[tuple[int, int, bool, bool]]) -> np.ndarray:

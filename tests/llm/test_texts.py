@@ -208,6 +208,15 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert (html_blocks.classify(tree, x) == y).mean() > 0.95
 
 
+@pytest.mark.parametrize("around", ['<body class="has-sidebar">', '<body><div id="page" class="sidebar-left">', '<body class="single-post"><form id="login">'])
+def test_names_around_the_article_do_not_empty_the_page(around):
+    article = "<h1>A title</h1></header><p>" + "Many words of text. " * 12 + "<p>" + "More words of it. " * 9
+    comments = '<article class="comment-body"><p>' + "I disagree with all of this. " * 5 + "</article></section>"
+    page = f'{around}<header>Site</header><article><header class="entry-header">{article}</article><section id="comments">{comments}'
+    kept = html_blocks.main_text_of(page, html_blocks.default_tree())
+    assert kept.startswith("A title\nMany words") and "More words" in kept and "disagree" not in kept
+
+
 def test_preferences_share_one_prompt(spark):
     # Chat turns made up for the test.
     ask, good, bad = ("user", "Why?"), ("assistant", "Because."), ("assistant", None)
