@@ -41,10 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed, key = _row_key(docs)
     prints = cut_lineage(keyed.select("doc_id", *key, simhash.fingerprint(F.col("text")).alias("fp")))
     grouped = simhash.group_near_duplicates(prints)
-    # A group without any id is known by its fingerprint.
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *key)).alias("_first")
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fp"))]
-    kept = grouped.groupBy(*group).agg(first).select(*(F.col(f"_first.{c}").alias(c) for c in key))
+    kept = grouped.groupBy("root").agg(first).select(*(F.col(f"_first.{c}").alias(c) for c in key))
     alike = Window.partitionBy(*key).orderBy(F.lit(0))
     single = keyed.join(kept, key, "left_semi").withColumn("_nth", F.row_number().over(alike))
     return single.where("_nth = 1").select(*docs.columns)

@@ -136,7 +136,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(fingerprinted: DataFrame, id_col: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
-    """Add ``component_id`` to rows that carry a fingerprint in ``fp``.
+    """Add ``component_id`` and ``root`` to rows that carry a fingerprint in ``fp``.
+
+    ``root`` is the smallest fingerprint of the component. It tells components
+    apart even if ids are null or repeat.
 
     The input is read more than once, so cut its lineage first.
     """
@@ -146,7 +149,7 @@ def group_near_duplicates(fingerprinted: DataFrame, id_col: str = "doc_id", max_
         "fp", "least_id", F.coalesce("root", "fp").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return fingerprinted.join(rooted.join(named, "root").select("fp", "component_id"), "fp")
+    return fingerprinted.join(rooted.join(named, "root").select("fp", "root", "component_id"), "fp")
 
 
 def hex_fingerprint(fp: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meterwise.llm import simhash
 
 COLUMNS = "doc_id long, text string, lang string, source string, shard string, size string, fp string"
 
@@ -47,6 +48,16 @@ def test_each_stage_takes_out_what_it_should(spark, folder):
     assert docs.where(F.col("shard").between(0, 39)).count() == len(placed)
 
 
+def test_near_duplicates_are_told_apart_without_ids(spark, folder):
+    text = _prose(60, 400)
+    distance = lambda other: ((simhash.fingerprint_of(text) ^ simhash.fingerprint_of(other)) % 2**64).bit_count()
+    near = next(t for i in range(400) if 1 <= distance(t := " ".join(w for n, w in enumerate(text.split()) if n != i)) <= 3)
+    rows = [(5, _prose(61)), (5, _prose(62)), (None, text), (None, near)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted(r["text"] for r in kept if r["doc_id"] == 5) == sorted([_prose(61), _prose(62)])
+    assert len(kept) == 3
+
+
 def test_an_empty_table_goes_through(spark, folder):
     docs, ids = _run(spark, spark.createDataFrame([], COLUMNS), folder)
     assert ids == [[]] * 5 and docs.count() == 0
