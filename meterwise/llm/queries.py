@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from meterwise.llm import (
     bloom_lm,
+    divergence,
     html_blocks,
     identifiers,
+    infilling,
     language_profile,
     mixing,
+    notices,
     phrase_index,
     repeated_windows,
     sharding,
@@ -21,6 +24,8 @@ from meterwise.session import cut_lineage
 SHARDS = 40
 # Documents whose key falls into this fold are held out from the language model.
 FOLDS, HELD_OUT_FOLD = 7, 2
+# The notices whose exact occurrences are counted; others only add their labels.
+COUNTED_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -114,3 +119,30 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     prints = cut_lineage(docs.select("doc_id", simhash.fingerprint(F.col("text")).alias("fp")))
     grouped = simhash.group_near_duplicates(prints)
     return grouped.select("doc_id", simhash.hex_fingerprint(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with the text that it can be turned back into."""
+    filled = infilling.infill(_read(spark, folder, "documents"))
+    return filled.select(
+        F.col("id").alias("doc_id"), "n", "form", F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document, exact ones and those with small errors."""
+    found = notices.find_notices(_read(spark, folder, "documents"))
+    exact = F.filter("matches", lambda m: (m["errors"] == 0) & m["phrase"].isin(COUNTED_NOTICES))
+    places = F.transform(exact, lambda m: m["word"])
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), notices.labels(exact).alias("base_labels"), notices.labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return divergence.compare_sources(_read(spark, folder, "documents"))
