@@ -14,36 +14,66 @@ LOCAL_TIME = "Asia/Tokyo"
 SILENCE_SECONDS = 3600
 
 
-def energy_per_day(readings: DataFrame, catalog: DataFrame, time_zone: str = LOCAL_TIME) -> DataFrame:
-    """Consumption per building and local day from the closing values of energy meters.
+def consumptions(readings: DataFrame, catalog: DataFrame, time_zone: str = LOCAL_TIME) -> DataFrame:
+    """``day, tag_id, kwh``: what each energy meter used between two closing values.
 
     ``catalog`` is the flat tag dimension. Negative and infinite values are
     dropped, then single spikes: a value above the next one, which itself is not
     below the one before. Where a value falls, the meter restarted at zero. A
-    consumption counts on the day in which its half hour begins.
+    consumption counts on the local day in which its half hour begins.
     """
     factor = F.create_map(*(F.lit(x) for pair in KWH_PER_UNIT.items() for x in pair))
-    meters = catalog.where(F.col("measure_type_name") == ENERGY).select(
-        "tag_id", "building_id", "building_name", factor[F.col("unit")].alias("factor")
-    ).where("factor is not null and is_active")
+    meters = catalog.where(F.col("measure_type_name") == ENERGY).select("tag_id", factor[F.col("unit")].alias("factor"), "is_active")
+    meters = broadcast_if_small(meters.where("factor is not null and is_active").drop("is_active"))
     by_time = Window.partitionBy("tag_id").orderBy("bucket")
     before, after, value = F.lag("last_value").over(by_time), F.lead("last_value").over(by_time), F.col("last_value")
-    closing = last_per_bucket(readings.join(broadcast_if_small(meters.select("tag_id")), "tag_id", "left_semi"), HALF_HOUR)
+    closing = last_per_bucket(readings.join(meters, "tag_id"), HALF_HOUR, ["factor"])
     steady = (
         closing.where((value >= 0) & (value < float("inf")))
         .withColumn("spike", F.coalesce((value > after) & (after >= before), F.lit(False)))
         .where("not spike")
     )
-    used = steady.withColumn("before", before).where("before is not null").withColumn(
-        "used", F.when(value < F.col("before"), value).otherwise(value - F.col("before"))
+    used = F.when(value < F.col("before"), value).otherwise(value - F.col("before"))
+    return steady.withColumn("before", before).where("before is not null").select(
+        F.to_date(F.from_utc_timestamp("bucket", time_zone)).alias("day"), "tag_id", (used * F.col("factor")).alias("kwh")
     )
+
+
+def energy_per_day(readings: DataFrame, catalog: DataFrame, time_zone: str = LOCAL_TIME) -> DataFrame:
+    """Consumption per building and local day, with the number of meters behind it."""
+    places = broadcast_if_small(catalog.select("tag_id", "building_id", "building_name"))
     return (
-        used.join(broadcast_if_small(meters), "tag_id")
-        .groupBy(F.to_date(F.from_utc_timestamp("bucket", time_zone)).alias("day"), "building_id", "building_name")
-        .agg(F.countDistinct("tag_id").alias("meters"), F.sum(F.col("used") * F.col("factor")).alias("consumption_kwh"))
+        consumptions(readings, catalog, time_zone).join(places, "tag_id")
+        .groupBy("day", "building_id", "building_name")
+        .agg(F.countDistinct("tag_id").alias("meters"), F.sum("kwh").alias("consumption_kwh"))
     )
 
 
+# The levels of the energy report, each with the columns that it adds to the one before.
+REPORT_LEVELS = {"total": [], "building": ["building_id"], "floor": ["floor"], "location": ["location_id"]}
+
+
+def energy_report(readings: DataFrame, catalog: DataFrame, time_zone: str = LOCAL_TIME) -> DataFrame:
+    """Consumption per local month by building, floor and location, with all subtotals and the total.
+
+    Each meter is summed first. As it stands at one location, every level then adds up and
+    counts whole meters, all in one pass. ``level`` tells a subtotal from a place without a name.
+    """
+    places = broadcast_if_small(catalog.select("tag_id", "building_id", "floor", "location_id"))
+    month = F.date_format("day", "yyyy_MM").alias("month")
+    meters = consumptions(readings, catalog, time_zone).groupBy(month, "tag_id").agg(F.sum("kwh").alias("kwh")).join(places, "tag_id")
+    columns, sets = ["month"], []
+    for added in REPORT_LEVELS.values():
+        columns = columns + added
+        sets.append([F.col(c) for c in columns])
+    # Columns that are summed over: none at the last level, three at the first.
+    summed = sum((F.grouping(c).cast("int") for c in columns[1:]), F.lit(0))
+    level = F.element_at(F.array(*(F.lit(name) for name in reversed(REPORT_LEVELS))), summed + 1)
+    return meters.groupingSets(sets, *(F.col(c) for c in columns)).agg(
+        level.alias("level"), F.count("*").alias("meters"), F.sum("kwh").alias("consumption_kwh")
+    ).select("month", "level", *columns[1:], "meters", "consumption_kwh")
+
+
 def outages(readings: DataFrame, catalog: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Spans longer than ``silence_seconds`` in which an active tag has no reading.
 

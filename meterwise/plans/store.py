@@ -43,6 +43,7 @@ DELIVERY = [f for f in schemas.CELLS.fields if f.name in DELIVERY_ORDER]
 MEASUREMENT_STORE = T.StructType(schemas.MEASUREMENTS.fields + DELIVERY + [MONTH])
 GAUGE_STORE = T.StructType(schemas.GAUGE_ROLLUP.fields + [MONTH])
 COUNTER_STORE = T.StructType(schemas.COUNTER_ROLLUP.fields + [MONTH])
+SUMMARY_STORE = T.StructType(schemas.HOURLY_SUMMARIES.fields + [MONTH])
 LEDGERS = {"rejects": schemas.REJECTS, "file_outcomes": schemas.OUTCOMES}
 
 
@@ -83,7 +84,7 @@ class Store:
     def replaced_folders(self) -> list[str]:
         """Version folders of which the last commit uses nothing."""
         state, unused = self.state(), []
-        for name in [*schemas.CATALOG_TABLES, *LEDGERS, "measurements", *(f"rollups/{r}" for r in ROLLUPS)]:
+        for name in [*schemas.CATALOG_TABLES, *LEDGERS, "measurements", "hourly_summaries", *(f"rollups/{r}" for r in ROLLUPS)]:
             used = {f"version={v}" for v in state.get(name, {}).values()}
             found = commits.names_in(self.spark, self.path(name))
             unused += [self.path(f"{name}/{n}") for n in found if n.startswith("version=") and n not in used]
@@ -228,6 +229,14 @@ class Store:
         """Replace a rollup whole, or only ``months`` of it."""
         self.write_months(f"rollups/{name}", df, ["half_hour_bucket" if name == COUNTER else "time_bucket"], months)
 
+    def summaries(self, months: Iterable[str] | None = None) -> DataFrame:
+        return self.read_months("hourly_summaries", SUMMARY_STORE, months)
+
+    def write_summaries(self, df: DataFrame, months: Iterable[str] | None = None) -> None:
+        """Replace the hourly summaries of values, or only those of ``months``."""
+        keyed = df.withColumn("month", month_key(F.col("hour"))).select(*schemas.columns(SUMMARY_STORE))
+        self.write_months("hourly_summaries", keyed, ["location_id", "hour"], months)
+
     def last_as_of(self) -> dt.date | None:
         """The date for which the current rollups were computed."""
         as_of = self.state().get("refresh", {}).get("as_of")

@@ -120,6 +120,16 @@ COUNTER_ROLLUP = _struct(
     ("monthly_reset", T.BooleanType()),
 )
 
+# One sketch of the values of each hour, building, location and measure type.
+HOURLY_SUMMARIES = _struct(
+    ("hour", TS),
+    ("building_id", T.LongType()),
+    ("location_id", T.LongType()),
+    ("measure_type_id", T.LongType()),
+    ("sample_count", T.LongType()),
+    ("sketch", T.BinaryType()),
+)
+
 DASHBOARD = _struct(
     ("time_bucket", TS),
     ("building_name", T.StringType()),

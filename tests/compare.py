@@ -20,7 +20,8 @@ def norm(value):
             return "nan"
         if math.isinf(value):
             return "inf" if value > 0 else "-inf"
-        return float(f"{value:.9g}")
+        # The nudge keeps values half-way between two roundings from depending on their last bit.
+        return float(f"{value * (1 + 1e-13):.9g}")
     if isinstance(value, int):
         return int(value)
     if isinstance(value, dt.datetime):
