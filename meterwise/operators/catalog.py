@@ -288,6 +288,16 @@ def flat_catalog(buildings: DataFrame, locations: DataFrame, measure_types: Data
     )
 
 
+def count_changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int]:
+    """How many tags of a flat catalog were added, removed and changed in any column."""
+    side = lambda flat, name: flat.select("tag_id", F.struct(*flat.columns).alias(name))
+    old, new = F.col("old"), F.col("new")
+    both = side(before, "old").join(side(after, "new"), "tag_id", "full")
+    return tuple(both.agg(
+        F.count_if(old.isNull()), F.count_if(new.isNull()), F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new))
+    ).first())
+
+
 def active_tags(tags: DataFrame) -> DataFrame:
     """Tags that feed the rollups: ``is_active`` true; false and null are left out."""
     return tags.filter(F.col("is_active") == F.lit(True)).select(

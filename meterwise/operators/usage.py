@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.buckets import HALF_HOUR
@@ -74,6 +74,22 @@ def energy_report(readings: DataFrame, catalog: DataFrame, time_zone: str = LOCA
     ).select("month", "level", *columns[1:], "meters", "consumption_kwh")
 
 
+def hourly_spans(readings: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """``tag_id, first, last``: the first and last reading of each hour that has any."""
+    hour = F.floor(F.unix_micros("timestamp") / (silence_seconds * 1_000_000))
+    return readings.groupBy("tag_id", hour.alias("hour")).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).drop("hour")
+
+
+def silences(spans: DataFrame, now: Column, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """``tag_id, silent_from, silent_until``: spans without readings; the last of a tag is open if it lasts until ``now``."""
+    following = F.lead("first").over(Window.partitionBy("tag_id").orderBy("first"))
+    return (
+        spans.withColumn("silent_until", following)
+        .where(F.unix_micros(F.coalesce(F.col("silent_until"), now)) - F.unix_micros("last") > silence_seconds * 1_000_000)
+        .select("tag_id", F.col("last").alias("silent_from"), "silent_until")
+    )
+
+
 def outages(readings: DataFrame, catalog: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Spans longer than ``silence_seconds`` in which an active tag has no reading.
 
@@ -84,15 +100,8 @@ def outages(readings: DataFrame, catalog: DataFrame, silence_seconds: int = SILE
     """
     now = F.lit(readings.agg(F.max("timestamp")).first()[0]).cast("timestamp")
     active = catalog.where("is_active").select("tag_id", "tag_code", "building_name", "location_name", "floor")
-    hour = F.floor(F.unix_micros("timestamp") / (silence_seconds * 1_000_000))
-    spans = readings.groupBy("tag_id", hour.alias("hour")).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-    following = F.lead("first").over(Window.partitionBy("tag_id").orderBy("hour"))
-    silent = (
-        spans.join(broadcast_if_small(active.select("tag_id")), "tag_id", "left_semi")
-        .withColumn("silent_until", following)
-        .where(F.unix_micros(F.coalesce(F.col("silent_until"), now)) - F.unix_micros("last") > silence_seconds * 1_000_000)
-        .select("tag_id", F.col("last").alias("silent_from"), "silent_until")
-    )
+    spans = hourly_spans(readings, silence_seconds)
+    silent = silences(spans.join(broadcast_if_small(active.select("tag_id")), "tag_id", "left_semi"), now, silence_seconds)
     never = active.join(spans.select("tag_id").distinct(), "tag_id", "left_anti").select(
         "tag_id", F.lit(None).cast("timestamp").alias("silent_from"), F.lit(None).cast("timestamp").alias("silent_until")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.values import cell_text, parse_value
 from meterwise.operators.sheet import CELL_KEY, DEFAULT_LAYOUT, FILE_KEY, ROW_KEY, LoggerLayout, present
+from meterwise.session import broadcast_if_small
 
 REASONS = ("unknown_tag", "bad_timestamp", "bad_value", "below_min", "above_max")
 
@@ -157,3 +158,32 @@ def within_period(readings: DataFrame, start: dt.datetime | None, end: dt.dateti
     if end is not None:
         cond = cond & (F.col("timestamp") < F.lit(end))
     return readings.filter(cond)
+
+
+def rejected_by_versions(readings: DataFrame, versions: DataFrame, replaced_at: list[dt.datetime]) -> DataFrame:
+    """Stored readings that the tags in force at their time reject, with a ``verdict``.
+
+    ``versions`` lists what each catalog revision changed about a tag. A tag's versions are
+    joined as one list, in which each reading finds the last one before it, so every reading is
+    joined once, however many revisions there are. ``replaced_at`` are the times of the
+    revisions; ``in_force_since`` is the last one not after the reading.
+    """
+    long_ago = F.lit(-(1 << 62))
+    changes = F.struct(F.coalesce(F.unix_micros("since"), long_ago).alias("since"), "path", "registered", "min_value", "max_value")
+    lists = versions.groupBy("tag_id").agg(F.array_sort(F.collect_list(changes)).alias("versions"))
+    us = F.unix_micros("timestamp")
+    tag, value = F.col("tag"), F.col("value")
+    verdict = (
+        F.when(~F.coalesce(tag["registered"], F.lit(False)), "unknown_tag").when(F.isnan(value), "bad_value")
+        .otherwise(range_verdict(value, tag["min_value"], tag["max_value"]))
+    )
+    judged = (
+        readings.where("timestamp IS NOT NULL AND value IS NOT NULL")
+        .join(broadcast_if_small(lists), "tag_id", "left")
+        .withColumn("tag", F.try_element_at(F.filter("versions", lambda v: v["since"] <= us), F.lit(-1)))
+        .withColumn("verdict", verdict)
+        .where("verdict <> 'ok'")
+    )
+    times = F.array(*(F.lit(t).cast("timestamp") for t in replaced_at)).cast("array<timestamp>")
+    since = F.array_max(F.filter(times, lambda t: t <= F.col("timestamp")))
+    return judged.select("timestamp", "tag_id", "value", "verdict", since.alias("in_force_since"))

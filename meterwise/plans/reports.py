@@ -135,6 +135,22 @@ def catalog_workbook_load(spark: SparkSession, root: str) -> DataFrame:
     return store.flat_catalog()
 
 
+def catalog_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every catalog workbook, and how many tags each added, removed or changed."""
+    store = store_from_tables(spark, root, "catalog-revisions", with_measurements=False)
+    load_workbooks(store, _read(spark, root, "catalog_files"), NOW)
+    return store.read("catalog_revisions").drop("reason")
+
+
+def audit_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored readings that the catalog in force at their time would have rejected."""
+    store = store_from_tables(spark, root, "audit-history", with_measurements=False)
+    load_workbooks(store, _read(spark, root, "catalog_files"), NOW)
+    replaced = store.read("catalog_revisions").where("status = 'replaced'").select("modification_time")
+    times = [row[0] for row in replaced.distinct().collect()]
+    return validation.rejected_by_versions(_measurements(spark, root), store.read("tag_versions"), times)
+
+
 def read_catalog_flat(spark: SparkSession, root: str) -> DataFrame:
     return _flat(spark, root)
 

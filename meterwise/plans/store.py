@@ -5,6 +5,9 @@ Layout under one root folder (any Hadoop-compatible path)::
     commits/                                which folders are current, see plans.commits
     measurements/version=*/month=yyyy_MM/   readings, sorted by tag and time inside files
     buildings/ locations/ measure_types/ tags/
+    catalog_revisions/ revision_violations/ tag_versions/   what each catalog workbook did
+    hourly_summaries/version=*/month=yyyy_MM/               sketches of each hour's values
+    alarms/ reading_spans/ bound_changes/                   alarms, and what they follow from
     rollups/<name>/version=*/month=yyyy_MM/ the five rollups
     rejects/                                every rejected header, row and cell
     file_outcomes/                          one row per handled file arrival
@@ -84,7 +87,8 @@ class Store:
     def replaced_folders(self) -> list[str]:
         """Version folders of which the last commit uses nothing."""
         state, unused = self.state(), []
-        for name in [*schemas.CATALOG_TABLES, *LEDGERS, "measurements", "hourly_summaries", *(f"rollups/{r}" for r in ROLLUPS)]:
+        for name in [*schemas.CATALOG_TABLES, *schemas.REVISION_TABLES, *LEDGERS, "measurements", "hourly_summaries",
+                     "alarms", "reading_spans", "bound_changes", *(f"rollups/{r}" for r in ROLLUPS)]:
             used = {f"version={v}" for v in state.get(name, {}).values()}
             found = commits.names_in(self.spark, self.path(name))
             unused += [self.path(f"{name}/{n}") for n in found if n.startswith("version=") and n not in used]

@@ -130,6 +130,18 @@ HOURLY_SUMMARIES = _struct(
     ("sketch", T.BinaryType()),
 )
 
+# What the alarms need of the readings: each hour's first and last one, and where a tag left its bounds or came back.
+READING_SPANS = _struct(("tag_id", T.LongType()), ("first", TS), ("last", TS))
+BOUND_CHANGES = _struct(("tag_id", T.LongType()), ("timestamp", TS), ("outside", T.BooleanType()))
+
+ALARMS = _struct(
+    ("tag_id", T.LongType()),
+    ("tag_code", T.StringType()),
+    ("kind", T.StringType()),
+    ("opened_at", TS),
+    ("closed_at", TS),
+)
+
 DASHBOARD = _struct(
     ("time_bucket", TS),
     ("building_name", T.StringType()),
@@ -165,6 +177,37 @@ OUTCOMES = _struct(
     ("processed_at", TS),
 )
 
+# One row per catalog workbook that was tried; counts compare it with the catalog before it.
+CATALOG_REVISIONS = _struct(
+    ("path", T.StringType()),
+    ("modification_time", TS),
+    ("status", T.StringType()),
+    ("reason", T.StringType()),
+    ("violations", T.LongType()),
+    ("tags_added", T.LongType()),
+    ("tags_removed", T.LongType()),
+    ("tags_changed", T.LongType()),
+)
+
+REVISION_VIOLATIONS = _struct(
+    ("path", T.StringType()),
+    ("modification_time", TS),
+    ("table_name", T.StringType()),
+    ("rule", T.StringType()),
+    ("key_value", T.StringType()),
+    ("n", T.LongType()),
+)
+
+# What a revision changed about a tag; ``since`` is null for the tags before the first revision.
+TAG_VERSIONS = _struct(
+    ("tag_id", T.LongType()),
+    ("since", TS),
+    ("path", T.StringType()),
+    ("registered", T.BooleanType()),
+    ("min_value", BOUND),
+    ("max_value", BOUND),
+)
+
 # Files with the instant at which each one came in.
 ARRIVALS = T.StructType(FILES.fields + [T.StructField("arrived_at", TS)])
 
@@ -180,9 +223,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "logger_files": FILES,
     "catalog_files": FILES,
     "arrivals": ARRIVALS,
+    "catalog_revisions": CATALOG_REVISIONS,
+    "revision_violations": REVISION_VIOLATIONS,
+    "tag_versions": TAG_VERSIONS,
+    "alarms": ALARMS,
 }
 
 CATALOG_TABLES = ("buildings", "locations", "measure_types", "tags")
+REVISION_TABLES = ("catalog_revisions", "revision_violations", "tag_versions")
 
 
 def columns(schema: T.StructType) -> list[str]:

@@ -9,6 +9,7 @@ import zipfile
 import pytest
 
 from meterwise import schemas
+from meterwise.operators.validation import rejected_by_versions
 from meterwise.plans.catalog_load import load_workbooks
 from meterwise.plans.store import Store
 from meterwise.session import fresh_dir
@@ -95,7 +96,35 @@ def test_raw_catalog_workbooks_replace_the_catalog_or_are_refused(spark):
         [(f"{i}.xlsx", NOW + dt.timedelta(days=i), len(b), bytearray(b)) for i, b in enumerate(books)], schemas.FILES)
     store = Store(spark, fresh_dir(spark, "catalogs"))
     report = load_workbooks(store, files, NOW).orderBy("path").collect()
-    assert [r["replaced"] for r in report] == [True, False, False, False, False]
-    assert [r["violations"] > 0 for r in report] == [False, False, True, False, False]
+    assert [r["status"] for r in report] == ["replaced"] + ["refused"] * 4
+    # Only the third one could be checked and breaches something.
+    assert [r["violations"] for r in report] == [0, None, 1, None, None]
     assert [(r["tag_code"], r["building_name"], r["floor"], r["unit"]) for r in store.flat_catalog().collect()] == [
         ("T-1", "Depot", "2", "ppm")]
+
+
+def test_readings_are_judged_by_the_revision_of_their_time(spark):
+    tags = CATALOG["tbl_tags"]
+    changed = [tags[0], [11, 1, 7, 3, "T-1", 0, 50, True], [12, 1, 7, 3, "T-2", None, None, True]]
+    breach = CATALOG | {"tbl_tags": [tags[0], [11, 1, 7, 99, "T-1", None, None, True]]}
+    books = [_catalog_workbook(t) for t in (CATALOG, CATALOG | {"tbl_tags": changed}, breach, CATALOG | {"tbl_tags": [tags[0], changed[2]]})]
+    files = spark.createDataFrame(
+        [(f"{i}.xlsx", NOW + dt.timedelta(days=i), len(b), bytearray(b)) for i, b in enumerate(books)], schemas.FILES)
+    store = Store(spark, fresh_dir(spark, "revisions"))
+    load_workbooks(store, files.where("path < '2'"), NOW)
+    load_workbooks(store, files.where("path >= '2'"), NOW)
+    record = store.read("catalog_revisions").orderBy("path").collect()
+    assert [(r["status"], r["tags_added"], r["tags_removed"], r["tags_changed"]) for r in record] == [
+        ("replaced", 1, 0, 0), ("replaced", 1, 0, 1), ("refused", None, None, None), ("replaced", 0, 1, 0)]
+    assert [(r["path"], r["rule"], r["key_value"]) for r in store.read("revision_violations").collect()] == [
+        ("2.xlsx", "foreign_key:measure_type_id", "99")]
+
+    at = lambda day: NOW.replace(tzinfo=None) + dt.timedelta(days=day)
+    readings = [(at(day), tag, value) for day in (-1, 0, 0.9, 1, 2.5, 3) for tag, value in ((11, 60.0), (12, float("nan")))] + [(at(0), 11, -1.0)]
+    replaced = [r["modification_time"] for r in record if r["status"] == "replaced"]
+    found = rejected_by_versions(spark.createDataFrame(readings, schemas.MEASUREMENTS), store.read("tag_versions"), replaced)
+    assert {(r["timestamp"], r["tag_id"], r["value"] < 0, r["verdict"], r["in_force_since"]) for r in found.collect()} == {
+        (at(-1), 11, False, "unknown_tag", None), (at(-1), 12, False, "unknown_tag", None), (at(0), 11, True, "below_min", at(0)),
+        (at(0), 12, False, "unknown_tag", at(0)), (at(0.9), 12, False, "unknown_tag", at(0)),
+        (at(1), 11, False, "above_max", at(1)), (at(2.5), 11, False, "above_max", at(1)), (at(3), 11, False, "unknown_tag", at(3)),
+        (at(1), 12, False, "bad_value", at(1)), (at(2.5), 12, False, "bad_value", at(1)), (at(3), 12, False, "bad_value", at(3))}
