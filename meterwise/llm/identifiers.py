@@ -6,8 +6,8 @@ only show by the words around them ("passport no. X", "call X now"). To find
 these, every word with digits is a candidate, and its context gives two lexical
 patterns: the words before it, and the word before with the word after.
 
-Patterns and the identifiers they surround form a bipartite graph. A few rounds
-carry scores over it: a pattern scores by how many of its labelled words are of one
+Patterns and the identifiers they surround form a bipartite graph. Rounds
+carry scores over it until nothing new is found: a pattern scores by how many of its labelled words are of one
 kind, an identifier by the patterns that found it. Labelled are the seeds, the
 identifiers found in earlier rounds, and words that are known to be none: years,
 dates, and numbers too long for a phone that fail the check digit of a card. Words
@@ -29,6 +29,8 @@ listed first; an empty table gives an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,38 +51,77 @@ CANDIDATE = r"(?<![A-Za-z0-9_-])(?=(?:[A-Za-z_-]*+[0-9]){4})[A-Za-z0-9_-]++"
 NO_IDENTIFIER = r"^(?:(?:19|20)[0-9]{2}(?:[_-][01]?[0-9][_-][0-3]?[0-9])?|[0-9](?:[_-]?[0-9]){15}[0-9_-]*+)$"
 NO_KIND = len(KINDS)
 
-ROUNDS = 3
 MIN_SUPPORT = 5
 MIN_CONFIDENCE = 0.9
 CONTEXT_CHARS = 60
 
+# Beyond the end of any text.
+_FAR = (1 << 31) - 1
+
 SPAN = "struct<start:int,end:int,found:string,before:string,after:string>"
 
 
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value merged with all before it, as in a running sum.
+
+    Each step merges values twice as far apart as the one before, so an array of n values takes
+    log2(n) passes. Growing an array one value at a time would copy it n times.
+    """
+    distances = F.filter(F.array(*(F.lit(1 << i) for i in range(31))), lambda d: d < F.size(values))
+
+    def step(merged: Column, distance: Column) -> Column:
+        return F.transform(merged, lambda v, i: F.when(i >= distance, merge(v, F.get(merged, i - distance))).otherwise(v))
+
+    return F.aggregate(distances, values, step)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches from left to right, with their positions and the text around them.
 
     The pieces between matches give the positions, as lengths add up.
     """
-    pieces, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(
-        F.slice(pieces, 1, F.size(found)).alias("before"), found.alias("found"),
-        F.slice(pieces, 2, F.size(found)).alias("after"),
-    )
 
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + F.length(item["before"])
-        end = start + F.length(item["found"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), item["found"].alias("found"),
-            F.right(item["before"], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(item["after"], F.lit(CONTEXT_CHARS)).alias("after"),
+    def place(parts: Column) -> Column:
+        pieces, found = parts["pieces"], parts["found"]
+        lengths = F.zip_with(F.slice(pieces, 1, F.size(found)), found, lambda before, match: F.length(before) + F.length(match))
+        steps = F.arrays_zip(
+            pieces.alias("before"), found.alias("found"), F.slice(pieces, 2, F.size(found)).alias("after"),
+            running(lengths, lambda a, b: a + b).alias("end"),
         )
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        spans = F.transform(F.slice(steps, 1, F.size(found)), lambda item: F.struct(
+            (item["end"] - F.length(item["found"])).alias("start"), item["end"].alias("end"), item["found"].alias("found"),
+            F.right(item["before"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(item["after"], F.lit(CONTEXT_CHARS)).alias("after"),
+        ))
+        return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return once(F.struct(F.split(text, pattern, -1).alias("pieces"), found.alias("found")), place)
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, in order.
+
+    With all of them sorted by start, the greatest end before a span and the smallest start after it tell.
+    """
+
+    def mark(span: Column, other: bool) -> Column:
+        own = F.when(F.lit(not other), span).alias("span")
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit(other).alias("other"), own)
+
+    def free(ordered: Column) -> Column:
+        ends = running(F.transform(ordered, lambda s: F.when(s["other"], s["end"]).otherwise(0)), F.greatest)
+        starts = running(F.transform(F.reverse(ordered), lambda s: F.when(s["other"], s["start"]).otherwise(_FAR)), F.least)
+        placed = F.arrays_zip(ordered.alias("at"), ends.alias("before"), F.reverse(starts).alias("after"))
+        apart = F.filter(placed, lambda p: ~p["at"]["other"] & (p["before"] <= p["at"]["start"]) & (p["after"] >= p["at"]["end"]))
+        return F.transform(apart, lambda p: p["at"]["span"])
 
-    empty = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(steps, start, step, lambda state: state["spans"])).otherwise(empty)
+    marked = F.concat(F.transform(spans, lambda s: mark(s, False)), F.transform(others, lambda s: mark(s, True)))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), once(F.array_sort(marked), free)).otherwise(spans)
 
 
 def _digits(found: Column) -> Column:
@@ -125,13 +166,14 @@ def _patterns(span: Column) -> Column:
     )
 
 
-def sure_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def sure_patterns(edges: DataFrame) -> DataFrame:
     """Score the graph of ``(pattern, found, kind)`` and return ``(pattern, kind, confidence)``.
 
     ``kind`` is set for seeds, and ``NO_KIND`` for words known to be no identifier.
     In each round a pattern's confidence in a kind is the summed score of its
-    identifiers of that kind over the number of its labelled words, and an
-    identifier that is no seed takes kind and score of its surest pattern.
+    identifiers of that kind over the number of its labelled words. An
+    identifier that is no seed takes kind and score of the surest pattern that first
+    finds it. The rounds end when no pattern finds a new one.
     """
     edges = edges.groupBy("pattern", "found").agg(F.min("kind").alias("kind"))
     # Whatever is learned, a pattern with fewer identifiers cannot get enough support.
@@ -140,8 +182,8 @@ def sure_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     edges = cut_lineage(edges.join(usable.select("pattern"), "pattern", "left_semi"))
     known = edges.where("kind is not null").select("pattern", "kind", F.lit(1.0).alias("score"))
     unknown = edges.where("kind is null").drop("kind")
-    labelled, confident = known, None
-    for _ in range(rounds):
+    labelled = known
+    while True:
         by_kind = labelled.groupBy("pattern", "kind").agg(F.sum("score").alias("score"), F.count("*").alias("support"))
         surest = F.max(F.when(F.col("kind") < NO_KIND, F.struct("score", (-F.col("kind")).alias("order"), "support", "kind")))
         confident = (
@@ -155,7 +197,11 @@ def sure_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             .groupBy("found").agg(F.min(F.struct((-F.col("confidence")).alias("order"), "kind", "confidence")).alias("best"))
             .select("found", "best.kind", F.col("best.confidence").alias("score"))
         )
-        labelled = known.union(unknown.join(learned, "found").select("pattern", "kind", "score"))
+        found = cut_lineage(unknown.join(learned, "found").select("pattern", "found", "kind", "score"))
+        if found.isEmpty():
+            break
+        unknown = cut_lineage(unknown.join(found.select("found").distinct(), "found", "left_anti"))
+        labelled = cut_lineage(labelled.union(found.select("pattern", "kind", "score")))
     return confident.select("pattern", "kind", "confidence")
 
 
@@ -171,8 +217,7 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("id"), F.xxhash64(text).alias("_text"), tagged.alias("seeds"),
         F.when(text.rlike("[0-9]"), matches(text, CANDIDATE)).otherwise(F.array().cast(f"array<{SPAN}>")).alias("candidates"),
     )
-    apart = lambda c: ~F.exists("seeds", lambda s: (s["span"]["start"] < c["end"]) & (c["start"] < s["span"]["end"]))
-    found = cut_lineage(found.withColumn("candidates", F.filter("candidates", apart)))
+    found = cut_lineage(found.withColumn("candidates", apart_from(F.col("candidates"), F.transform("seeds", lambda s: s["span"]))))
 
     labelled = lambda c: F.struct(F.when(c["found"].rlike(NO_IDENTIFIER), NO_KIND).alias("kind"), c.alias("span"))
     occurrences = found.select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,3 +229,15 @@ def test_preferences_share_one_prompt(spark):
     text, (span,) = found[1]["chosen_text"], found[1]["chosen_spans"]
     assert text[span["start"] : span["end"]] == "Because.<|end|>\n"
     assert found[2]["chosen_text"] == "" and found[4]["rejected_text"] == "" and found[3]["prompt"] == ""
+
+
+def test_texts_full_of_numbers_are_searched_in_linear_time(spark):
+    seconds = []
+    for numbers in (20_000, 80_000):
+        # Made-up numbers: every second one has the form of a phone number.
+        text = ", ".join(f"{'+' * (i % 2)}{10_000_000 + i}" for i in range(numbers))
+        started = time.monotonic()
+        found = identifiers.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        seconds.append(time.monotonic() - started)
+        assert len(found["base"]) == numbers // 2 and found["base"][-1]["end"] == len(text)
+    assert seconds[1] < 30
