@@ -19,6 +19,7 @@ comment runs to the end of the page; repeated rows are each returned.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -29,7 +30,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Content of these elements is never text.
-HIDDEN = "script style noscript template svg math iframe object select button textarea title head".split()
+HIDDEN = "script style noscript template svg iframe object select button textarea title head".split()
 RAW = "script style textarea title".split()
 BLOCK = (
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -46,6 +47,13 @@ OUTSIDE_NAMES = (
     "sidebar signup social sponsor sponsored subscribe toolbar widget"
 ).split()
 
+# These mark something beside the article only alone or with a word for a part of a page: not "share-price".
+COMMON_WORDS = "login notice related share sharing social".split()
+PART_WORDS = (
+    "area articles bar block box button buttons container content form icons items links list media message panel posts "
+    "section stories tools wrap wrapper"
+).split()
+
 # A class such as "has-sidebar" tells what an element holds, not what it is.
 _HOLDS = re.compile(r"(?<!\S)(?:has|with)[-_]\S+", re.IGNORECASE)
 # An article in one of these is a teaser.
@@ -53,8 +61,9 @@ TEASER_PLACES = "nav footer aside menu dialog".split()
 
 ARTICLE_NAMES = "article entry post story".split()
 
+# A quote only opens a value after an equals sign. Possessive repeats never read a character twice.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>", re.DOTALL
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in RAW}
@@ -95,18 +104,22 @@ def _place(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
         return False, False
     outside, article = tag in OUTSIDE or tag == "header" and not in_article, tag in ("article", "main")
     for name, *values in _NAMES.findall(attributes):
-        words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _HOLDS.sub("", "".join(values)))
-        # The header of an article has its title.
-        words = {w.lower() for w in words} - ({"header"} if in_article else set())
-        outside |= not words.isdisjoint(OUTSIDE_ROLES if name.lower() == "role" else OUTSIDE_NAMES)
-        article |= not words.isdisjoint(ARTICLE_NAMES)
+        for value in _HOLDS.sub("", "".join(values)).split():
+            # The header of an article has its title.
+            words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)} - ({"header"} if in_article else set())
+            marks = words.intersection(OUTSIDE_ROLES if name.lower() == "role" else OUTSIDE_NAMES)
+            outside |= bool(marks) and (not marks.issubset(COMMON_WORDS) or words.issubset([*COMMON_WORDS, *PART_WORDS]))
+            article |= not words.isdisjoint(ARTICLE_NAMES)
     return outside, article
 
 
 def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     """``(text, words in links, outside, article)`` for every text block of a page."""
     found: list[tuple[str, int, int, bool]] = []  # text, words in links, element, article
-    stack: list[tuple[str, bool, int, bool]] = []  # tag, hidden, element, article
+    stack: list[tuple[str, bool, int, bool, bool]] = []  # tag, hidden, element, article, in a teaser's place
+    opened: Counter[str] = Counter()
+    # The elements around the article, counted from the page, that are known not to stand beside it.
+    cleared = 0
     # Each element's parent and whether it stands beside the article; element 0 is the page.
     parents, beside = [0], [False]
     hidden = article = linked = reached = False
@@ -122,8 +135,9 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         pieces.clear()
         link_words = 0
 
+    last = html.rfind(">") + 1
     while at < len(html):
-        tag = _TAG.search(html, at)
+        tag = _TAG.search(html, at, last) if at < last else None
         text = html[at : tag.start() if tag else len(html)]
         if text and not hidden:
             pieces.append(text)
@@ -133,10 +147,14 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             break
         at = tag.end()
         if not tag[2]:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                at = len(html)
             continue
         name = tag[2].lower()
         if name == "body":
             stack.clear()
+            opened.clear()
+            cleared = 0
         if name in BLOCK:
             close()
         elif name == "br":
@@ -144,9 +162,12 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         if name == "a":
             linked = not tag[1]
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
+                    break
+            cleared = min(cleared, len(stack))
         elif name in RAW:
             end = _RAW_END[name].search(html, at)
             at = end.end() if end else len(html)
@@ -155,13 +176,15 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             named, inside = _place(name, tag[3], article)
             parents.append(element)
             beside.append(named)
-            stack.append((name, hidden or name in HIDDEN, len(parents) - 1, article or inside))
-            teaser = reached or any(open_tag in TEASER_PLACES for open_tag, *_ in stack)
-            if name == "main" or name == "article" and not teaser:
+            teaser = name in TEASER_PLACES or bool(stack) and stack[-1][4]
+            stack.append((name, hidden or name in HIDDEN, len(parents) - 1, article or inside, teaser))
+            opened[name] += 1
+            if name == "main" or name == "article" and not (reached or teaser):
                 reached = True
-                for _, _, around, _ in stack:
+                for _, _, around, *_ in stack[cleared:]:
                     beside[around] = False
-        _, hidden, element, article = stack[-1] if stack else ("", False, 0, False)
+                cleared = len(stack)
+        _, hidden, element, article, _ = stack[-1] if stack else ("", False, 0, False, False)
     close()
     for i, parent in enumerate(parents):
         beside[i] |= beside[parent]

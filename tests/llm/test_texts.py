@@ -241,3 +241,21 @@ def test_texts_full_of_numbers_are_searched_in_linear_time(spark):
         seconds.append(time.monotonic() - started)
         assert len(found["base"]) == numbers // 2 and found["base"][-1]["end"] == len(text)
     assert seconds[1] < 30
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<article><p title=it's>First.</p><p>It's second.</p></article>", "First.\nIt's second."),
+    ("<article><p>The sum <math><mi>x</mi> + 1</math> is odd.</p></article>", "The sum x + 1 is odd."),
+    ('<article><div class="share-price">It closed at 12.</div><div class="share-buttons">Post</div></article>', "It closed at 12."),
+    ("<article><p>Said.</p></article><!-- never > closed", "Said."),
+    ("<article><p>1 < 2 and so on", "1 < 2 and so on"),
+])
+def test_article_text_is_not_lost_to_odd_markup(page, text):
+    assert html_blocks.main_text_of(page, html_blocks.default_tree()) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a x="', "<a x='>", "<div>", "</p><div></span>", "<main>", "<!-", "<!--", "<p =", "<nav><article>", "&#x", "<script>"])
+def test_broken_pages_take_linear_time(part):
+    started = time.monotonic()
+    html_blocks.main_text_of("<body>" + part * (1_000_000 // len(part)) + ">", html_blocks.default_tree())
+    assert time.monotonic() - started < 15
