@@ -1,17 +1,16 @@
 """Weighted placement of rows in a tree of regions, racks and shards.
 
-Every shard draws an exponential waiting time from the row's key and its own
-name, scaled by its weight. The draw of a rack is the smallest draw below it,
-and so is that of a region, which makes each an exponential draw whose rate is
-the weight of its subtree. A row descends from the root to the child with the
-smallest draw at each level.
+A row descends from the root. At each level every node below it draws an exponential
+waiting time from the row's key and the node's own name, scaled by the weight of its whole
+subtree, and the row goes on below the node with the smallest draw. A row therefore
+needs draws for one region's racks and one rack's shards only.
 
-Draws of one shard depend on nothing else. When a weight grows or a shard is
-added, rows move only into that shard; when a weight shrinks, rows move only
-out of it. All other subtrees keep their rows.
+A node's draws depend on nothing but its name and weight. When a shard's weight changes, only
+the draws of its own rack, its region and itself do. Rows move into these subtrees or out of them,
+and all others keep their rows. A shard that opens a new region takes rows only into itself.
 
 Defined cases: rows with equal keys share a shard, so repeated rows and rows
-with a null key stay together; an empty table gives an empty one.
+with a null key stay together; an empty table gives an empty one; texts are not read.
 """
 
 from __future__ import annotations
@@ -40,29 +39,38 @@ def even_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 5)
     ]
 
 
-def _draw(key: Column, shard: Shard) -> Column:
-    """The waiting time of one shard: -ln(u) / weight with u in (0, 1) from the key."""
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard.number)), 11)
-    return -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(float(shard.weight))
+def _lowest_draw(key: Column, level: str, weights: dict[int, float]) -> Column:
+    """The number of the node with the smallest waiting time -ln(u) / weight; ties go to the lower number."""
+
+    def draw(number: int, weight: float) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(f"{level} {number}")), 11)
+        return -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(float(weight))
+
+    if len(weights) == 1:
+        return F.lit(next(iter(weights)))
+    return F.least(*(F.struct(draw(n, w).alias("draw"), F.lit(n).alias("number")) for n, w in sorted(weights.items())))["number"]
 
 
 def descend(key: Column, tree: list[Shard]) -> Column:
-    """The number of the shard that ``key`` reaches; ties go to the lower number."""
+    """The number of the shard that ``key`` reaches."""
+    levels = ["region", "rack", "number"]
+
+    def below(nodes: list[Shard], depth: int) -> Column:
+        level, weights = levels[depth], {}
+        for shard in nodes:
+            weights[getattr(shard, level)] = weights.get(getattr(shard, level), 0.0) + shard.weight
+        winner = _lowest_draw(key, level, weights)
+        if depth == len(levels) - 1:
+            return winner
+        branches = [(n, below([s for s in nodes if getattr(s, level) == n], depth + 1)) for n in sorted(weights)]
+        # The winner is worked out once, and of the branches only its own.
+        chosen = F.transform(F.array(winner), lambda w: F.coalesce(*(F.when(w == n, branch) for n, branch in branches)))
+        return F.get(chosen, F.lit(0))
+
     nodes = [s for s in tree if s.weight > 0]
     if not nodes:
         raise ValueError("the tree has no shard with a positive weight")
-
-    def lowest(children: list[Column]) -> Column:
-        return F.least(*children) if len(children) > 1 else children[0]
-
-    regions = []
-    for region in sorted({s.region for s in nodes}):
-        racks = []
-        for rack in sorted({s.rack for s in nodes if s.region == region}):
-            inside = [s for s in nodes if (s.region, s.rack) == (region, rack)]
-            racks.append(lowest([F.struct(_draw(key, s).alias("draw"), F.lit(s.number).alias("shard")) for s in inside]))
-        regions.append(lowest(racks))
-    return lowest(regions)["shard"]
+    return below(nodes, 0)
 
 
 def number_rows(df: DataFrame, group: str, order: list[str], name: str = "slot") -> DataFrame:

@@ -53,3 +53,18 @@ def test_weights_set_the_shares_and_slots_have_no_gaps(spark):
     found = {r["shard"]: r for r in numbered.groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("d"), F.max("slot").alias("top"), F.min("slot").alias("low")).collect()}
     assert set(found) == {0, 1} and all(r["n"] == r["d"] == r["top"] + 1 and r["low"] == 0 for r in found.values())
     assert 0.7 < found[1]["n"] / 8010 < 0.8
+
+
+def test_only_changed_subtrees_gain_or_lose_rows(spark):
+    tree = [sharding.Shard(n // 4, n // 2, n) for n in range(12)]
+    heavier = [sharding.Shard(s.region, s.rack, s.number, 3.0 if s.number == 5 else 1.0) for s in tree]
+    keys = spark.range(30_000)
+    placed = keys.select(*(sharding.descend(F.col("id"), t).alias(name) for name, t in (("old", tree), ("new", heavier))))
+    moved = placed.where("old <> new").groupBy((F.floor(F.col("old") / 4)).alias("a"), F.floor(F.col("new") / 4).alias("b")).count().collect()
+    # Shard 5 stands in region 1: rows come into that region, and none moves between the others.
+    assert {(r["a"], r["b"]) for r in moved} == {(0, 1), (2, 1), (1, 1)}
+    # Within the region, other racks only lose rows.
+    assert placed.where("old IN (4, 5) AND new IN (6, 7)").count() == 0
+    # The rack decides before its shards do: another grouping places rows elsewhere.
+    regrouped = [sharding.Shard(n % 3, n % 6, n) for n in range(12)]
+    assert keys.where(sharding.descend(F.col("id"), tree) != sharding.descend(F.col("id"), regrouped)).count() > 10_000
