@@ -61,3 +61,13 @@ def test_near_duplicates_are_told_apart_without_ids(spark, folder):
 def test_an_empty_table_goes_through(spark, folder):
     docs, ids = _run(spark, spark.createDataFrame([], COLUMNS), folder)
     assert ids == [[]] * 5 and docs.count() == 0
+
+
+def test_columns_of_any_name_pass_unchanged(spark, folder):
+    names = ["_id", "_text", "doc", "row_id", "row_text", "copies", "nth", "n_words", "root", "_part"]
+    rows = [(i, _prose(i), "en", "a", *(f"{n}{i}" for n in names)) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in docs.collect() for n in names)
+    assert docs.count() > 0
