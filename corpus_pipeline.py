@@ -5,7 +5,8 @@ written as Parquet and read again as the documents of the next. All stages but
 the last return the columns of the documents they get.
 
 Rows are known by their id and a hash of their text, so that repeated ids do not
-mix up decisions.
+mix up decisions. A document travels through a stage as one column, so that its own
+columns may have any names.
 """
 
 from __future__ import annotations
@@ -19,59 +20,59 @@ from meterwise.session import cut_lineage, fresh_dir
 SHARDS = 40
 
 
-def _row_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Documents with ``_id`` and ``_text``, null-free columns that tell rows apart."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.withColumns({
-        "_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), "_text": F.xxhash64(text),
-    })
-    return keyed, ["_id", "_text"]
+KEY = ["row_id", "row_text"]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as the column ``doc``, with null-free columns that tell documents apart."""
+    return docs.select(
+        F.struct(*docs.columns).alias("doc"), F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("row_id"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("row_text"),
+    )
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far from their language's profile."""
-    keyed, key = _row_key(docs)
-    judged = language_profile.judge(cut_lineage(language_profile.profile(keyed.select(*key, "lang", "text"))))
-    rejected = judged.where(~F.col("kept")).select(*key).distinct()
-    return keyed.join(rejected, key, "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    judged = language_profile.judge(cut_lineage(language_profile.profile(keyed.select(*KEY, "doc.lang", "doc.text"))))
+    rejected = judged.where(~F.col("kept")).select(*KEY).distinct()
+    return keyed.join(rejected, KEY, "left_anti").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    keyed, key = _row_key(docs)
-    prints = cut_lineage(keyed.select("doc_id", *key, simhash.fingerprint(F.col("text")).alias("fp")))
+    keyed = _keyed(docs)
+    prints = cut_lineage(keyed.select("doc.doc_id", *KEY, simhash.fingerprint(F.col("doc.text")).alias("fp")))
     grouped = simhash.group_near_duplicates(prints)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *key)).alias("_first")
-    kept = grouped.groupBy("root").agg(first).select(*(F.col(f"_first.{c}").alias(c) for c in key))
-    alike = Window.partitionBy(*key).orderBy(F.lit(0))
-    single = keyed.join(kept, key, "left_semi").withColumn("_nth", F.row_number().over(alike))
-    return single.where("_nth = 1").select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *KEY)).alias("first")
+    kept = grouped.groupBy("root").agg(first).select(*(F.col(f"first.{c}").alias(c) for c in KEY))
+    alike = Window.partitionBy(*KEY).orderBy(F.lit(0))
+    single = keyed.join(kept, KEY, "left_semi").withColumn("nth", F.row_number().over(alike))
+    return single.where("nth = 1").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a phrase of a benchmark item."""
-    keyed, key = _row_key(docs)
-    index = phrase_index.build_index(keyed.select(F.struct(*key).alias("row"), "text"), "row")
+    keyed = _keyed(docs)
+    index = phrase_index.build_index(keyed.select(F.struct(*KEY).alias("row"), "doc.text"), "row")
     found = phrase_index.search(index, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
     hit = found.where("n_hit > 0").select("id.*").distinct()
-    return keyed.join(hit, key, "left_anti").select(*docs.columns)
+    return keyed.join(hit, KEY, "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of words."""
-    keyed, key = _row_key(docs)
-    sized = cut_lineage(keyed.select(*key, "source", mixing.word_count(F.col("text")).alias("size")))
-    copies = mixing.plan_mix(sized, key).where("copies > 0").groupBy(*key).agg(F.max("copies").alias("_copies"))
-    repeated = keyed.join(copies, key).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    keyed = _keyed(docs)
+    sized = cut_lineage(keyed.select(*KEY, "doc.source", mixing.word_count(F.col("doc.text")).alias("size")))
+    copies = mixing.plan_mix(sized, KEY).where("copies > 0").groupBy(*KEY).agg(F.max("copies").alias("copies"))
+    return keyed.join(copies, KEY).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document its shard and its place there, in place of columns of those names."""
-    keyed, key = _row_key(docs)
-    placed = keyed.withColumn("shard", sharding.descend(F.col("doc_id"), sharding.even_tree(SHARDS)))
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    return sharding.number_rows(placed, "shard", key).select(*kept, "shard", "slot")
+    keyed = _keyed(docs.drop("shard", "slot"))
+    placed = keyed.withColumn("shard", sharding.descend(F.col("doc.doc_id"), sharding.even_tree(SHARDS)))
+    return sharding.number_rows(placed, "shard", KEY).select("doc.*", "shard", "slot")
 
 
 STAGES = [
