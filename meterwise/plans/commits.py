@@ -12,14 +12,14 @@ import json
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, folder: str):
+def open_path(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, in order; none if it does not exist."""
-    files, path = _open(spark, folder)
+    files, path = open_path(spark, folder)
     return sorted(s.getPath().getName() for s in files.listStatus(path)) if files.exists(path) else []
 
 
@@ -28,7 +28,7 @@ def latest(spark: SparkSession, folder: str) -> tuple[int, dict]:
     names = [n for n in names_in(spark, folder) if n.endswith(".json")]
     if not names:
         return 0, {}
-    files, path = _open(spark, f"{folder}/{names[-1]}")
+    files, path = open_path(spark, f"{folder}/{names[-1]}")
     stream = files.open(path)
     try:
         text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -39,8 +39,8 @@ def latest(spark: SparkSession, folder: str) -> tuple[int, dict]:
 
 def publish(spark: SparkSession, folder: str, number: int, state: dict) -> None:
     """Make ``state`` the commit ``number``, which must not exist yet."""
-    files, path = _open(spark, f"{folder}/{number:012d}.json")
-    _, draft = _open(spark, f"{folder}/{number:012d}.draft")
+    files, path = open_path(spark, f"{folder}/{number:012d}.json")
+    _, draft = open_path(spark, f"{folder}/{number:012d}.draft")
     stream = files.create(draft, True)
     try:
         stream.write(json.dumps(state, sort_keys=True).encode())
