@@ -46,10 +46,6 @@ def month_end(ts: Column) -> Column:
     return F.to_timestamp(F.add_months(F.trunc(ts, "month"), 1))
 
 
-def day_of_month(ts: Column) -> Column:
-    return F.dayofmonth(ts)
-
-
 def horizon_start(as_of: dt.date | str, years: int = 2) -> Column:
     """Midnight UTC of the date ``years`` calendar years before ``as_of``.
 

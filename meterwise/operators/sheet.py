@@ -55,6 +55,11 @@ def present(kind: Column, text: Column) -> Column:
     return kind.isNotNull() & ~((kind == "string") & (text == ""))
 
 
+def is_header(kind: Column, num: Column, text: Column) -> Column:
+    """A cell names a tag: it is not 0, false or empty text."""
+    return ~(((kind == "number") & (num == 0)) | ((kind == "bool") & (num == 0)) | ((kind == "string") & (text == "")))
+
+
 def _cell_struct() -> Column:
     return F.struct(*[F.col(c) for c in CELL_FIELDS])
 
@@ -72,14 +77,9 @@ def tag_columns(cells: DataFrame, layout: LoggerLayout = DEFAULT_LAYOUT) -> Data
     trimming, case kept), numbers rendered as text.
     """
     kind, num, text = F.col("kind"), F.col("num"), F.col("text")
-    skipped = (
-        ((kind == "number") & (num == 0))
-        | ((kind == "bool") & (num == 0))
-        | ((kind == "string") & (text == ""))
-    )
     return (
         cells.filter((F.col("row") == layout.tag_row) & layout.is_tag_col(F.col("col")))
-        .filter(~skipped)
+        .filter(is_header(kind, num, text))
         .select(*FILE_KEY, "col", cell_text(kind, num, text, F.col("dt")).alias("tag_code"))
     )
 
@@ -220,8 +220,3 @@ def unpivot_readings(
     return grid.join(value_cells(cells, layout), CELL_KEY, "left").select(
         *CELL_KEY, "tag_id", "timestamp", "kind", "num", "text"
     )
-
-
-def wide_to_long(df: DataFrame, id_cols: list[str], tag_cols: list[str]) -> DataFrame:
-    """Unpivot an already tabular wide frame into ``(ids…, tag_code, raw)`` rows."""
-    return df.unpivot(id_cols, tag_cols, "tag_code", "raw")

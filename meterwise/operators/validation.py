@@ -9,25 +9,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.functions.timeparse import parse_date, parse_time_seconds, reading_timestamp
 from meterwise.functions.values import cell_text, parse_value
-from meterwise.operators.sheet import CELL_KEY, DEFAULT_LAYOUT, FILE_KEY, ROW_KEY, LoggerLayout, present
+from meterwise.operators.sheet import CELL_KEY, DEFAULT_LAYOUT, FILE_KEY, ROW_KEY, LoggerLayout, is_header, present
 from meterwise.session import broadcast_if_small
 
 REASONS = ("unknown_tag", "bad_timestamp", "bad_value", "below_min", "above_max")
 
 
+def is_missing(kind: Column, num: Column, text: Column) -> Column:
+    no_number = kind.isin("number", "bool") & (num.isNull() | F.isnan(num))
+    no_text = (kind == "string") & text.isNull()
+    return ~F.coalesce(present(kind, text) & ~no_number & ~no_text, F.lit(False))
+
+
 def drop_missing(cands: DataFrame) -> DataFrame:
     """Keep candidates whose cell exists, is not empty text and is not a NaN number.
 
     A cell without the value of its kind counts as empty. Zero and false are values and are kept.
     """
-    kind, num = F.col("kind"), F.col("num")
-    no_number = kind.isin("number", "bool") & (num.isNull() | F.isnan(num))
-    no_text = (kind == "string") & F.col("text").isNull()
-    return cands.filter(present(kind, F.col("text")) & ~no_number & ~no_text)
+    return cands.filter(~is_missing(F.col("kind"), F.col("num"), F.col("text")))
 
 
 def with_value(cands: DataFrame) -> DataFrame:
@@ -48,98 +52,97 @@ def range_verdict(value, lo, hi):
     )
 
 
-def classify(cands: DataFrame) -> DataFrame:
-    """Non-missing candidates with ``value`` and ``verdict``.
+def value_verdict(value: Column, lo: Column, hi: Column) -> Column:
+    """'bad_value' for a value that did not parse, else as :func:`range_verdict`."""
+    return F.when(value.isNull(), F.lit("bad_value")).otherwise(range_verdict(value, lo, hi))
 
-    ``verdict`` is 'bad_value', 'below_min', 'above_max' or 'ok'.
-    """
-    valued = with_value(drop_missing(cands))
-    return valued.withColumn(
-        "verdict",
-        F.when(F.col("value").isNull(), F.lit("bad_value")).otherwise(
-            range_verdict(F.col("value"), F.col("min_value"), F.col("max_value"))
-        ),
-    )
 
+HEADER, DATE, TIME, VALUE = "header", "date", "time", "value"
 
-def accepted(classified: DataFrame) -> DataFrame:
-    """Readings that passed every check: ``file, file_time, row, col, tag_id, timestamp, value``."""
-    return classified.filter(F.col("verdict") == "ok").select(*CELL_KEY, "tag_id", "timestamp", "value")
 
+def judge_cells(cells: DataFrame, tags: DataFrame, layout: LoggerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every cell of the logger files with its ``role`` and ``verdict``, in one pass over the cells.
 
-def rejects(
-    unknown: DataFrame,
-    timestamps: DataFrame,
-    classified: DataFrame,
-    layout: LoggerLayout = DEFAULT_LAYOUT,
-) -> DataFrame:
-    """Every rejected header, data row and cell, with its reason.
+    A header's verdict is ``ok`` or ``unknown_tag``. An invalid data row is reported at its date cell
+    if the date does not parse, else at its time cell, as ``bad_timestamp``. A value's verdict is that
+    of :func:`value_verdict`; it is null for blanks, and for values without a registered header or a
+    valid row. All other cells have none.
 
-    A bad data row is reported against its date cell when the date does not
-    parse, else against its time cell.
+    Cells are brought together by file, which is small. Each cell then finds the header of
+    its column and the instant of its row there, without a join of cells with cells.
     """
-    header_rejects = unknown.select(
-        *FILE_KEY,
-        F.lit(layout.tag_row).alias("row"),
-        "col",
-        "tag_code",
-        F.col("tag_code").alias("raw_value"),
-        F.lit("unknown_tag").alias("reason"),
+    kind, num, text, stamp, row, col = (F.col(c) for c in ("kind", "num", "text", "dt", "row", "col"))
+    data = row >= layout.first_data_row
+    role = (
+        F.when((row == layout.tag_row) & layout.is_tag_col(col) & is_header(kind, num, text), HEADER)
+        .when(data & (col == layout.date_col) & present(kind, text), DATE)
+        .when(data & (col == layout.time_col) & present(kind, text), TIME)
+        .when(data & layout.is_tag_col(col), VALUE)
     )
-    bad_rows = timestamps.filter(F.col("timestamp").isNull())
-    date_bad = F.col("reading_date").isNull()
-    bad_cell = F.when(date_bad, F.col("date_cell")).otherwise(F.col("time_cell"))
-    row_rejects = bad_rows.select(
-        *ROW_KEY,
-        F.when(date_bad, F.lit(layout.date_col)).otherwise(F.lit(layout.time_col)).alias("col"),
-        F.lit(None).cast("string").alias("tag_code"),
-        cell_text(bad_cell["kind"], bad_cell["num"], bad_cell["text"], bad_cell["dt"]).alias("raw_value"),
-        F.lit("bad_timestamp").alias("reason"),
+    # The numbers come first, as they are quicker to sort by than file names.
+    in_column, in_row = Window.partitionBy("col", *FILE_KEY), Window.partitionBy("row", *FILE_KEY)
+    placed = (
+        cells.repartition(*FILE_KEY)
+        .withColumn("role", role)
+        .withColumns({
+            "code": F.when(F.col("role") == HEADER, cell_text(kind, num, text, stamp)),
+            "date": F.when(F.col("role") == DATE, parse_date(kind, num, text, stamp)),
+            "seconds": F.when(F.col("role") == TIME, parse_time_seconds(kind, num, text, stamp)),
+        })
+        .withColumn("tag_code", F.max("code").over(in_column))
+        .withColumns({
+            "date": F.max("date").over(in_row), "seconds": F.max("seconds").over(in_row),
+            "parts": F.max(F.when(F.col("role") == DATE, 1)).over(in_row) + F.max(F.when(F.col("role") == TIME, 1)).over(in_row),
+        })
+        .withColumn("timestamp", F.when(F.col("parts") == 2, reading_timestamp(F.col("date"), F.col("seconds"))))
     )
-    cell_rejects = classified.filter(F.col("verdict") != "ok").select(
-        *CELL_KEY,
-        "tag_code",
-        cell_text(F.col("kind"), F.col("num"), F.col("text"), F.lit(None).cast("timestamp_ntz")).alias("raw_value"),
-        F.col("verdict").alias("reason"),
+    lookup = broadcast_if_small(tags.select("tag_code", "tag_id", "min_value", "max_value"))
+    known = placed.join(lookup, "tag_code", "left")
+    no_value = is_missing(kind, num, text) | F.col("timestamp").isNull() | F.col("tag_id").isNull()
+    valued = known.withColumn("value", F.when((F.col("role") == VALUE) & ~no_value, parse_value(kind, num, text)))
+    bad_row = (F.col("parts") == 2) & F.col("timestamp").isNull()
+    verdict = (
+        F.when(F.col("role") == HEADER, F.when(F.col("tag_id").isNull(), "unknown_tag").otherwise("ok"))
+        .when((F.col("role") == DATE) & bad_row & F.col("date").isNull(), "bad_timestamp")
+        .when((F.col("role") == TIME) & bad_row & F.col("date").isNotNull(), "bad_timestamp")
+        .when((F.col("role") == VALUE) & ~no_value, value_verdict(F.col("value"), F.col("min_value"), F.col("max_value")))
     )
-    return header_rejects.unionByName(row_rejects).unionByName(cell_rejects)
-
+    return valued.withColumn("verdict", verdict).select(
+        *CELL_KEY, "role", "verdict", "tag_code", "tag_id", "timestamp", "value", "kind", "num", "text", "dt")
 
-def ingest_counts(
-    files: DataFrame,
-    registered: DataFrame,
-    timestamps: DataFrame,
-    accepted_readings: DataFrame,
-) -> DataFrame:
-    """Per file: registered tag columns, rows with a valid timestamp, accepted readings.
 
-    Files without headers or data get zeros. Computed as one aggregation over a
-    union of indicator rows, so no per-file join is needed and the partial
-    aggregation absorbs any file with many rows.
-    """
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+def accepted(judged: DataFrame) -> DataFrame:
+    """Readings that passed every check: ``file, file_time, row, col, tag_id, timestamp, value``."""
+    return judged.filter((F.col("role") == VALUE) & (F.col("verdict") == "ok")).select(*CELL_KEY, "tag_id", "timestamp", "value")
 
-    def marks(df: DataFrame, a, b, c) -> DataFrame:
-        return df.select(*FILE_KEY, a.alias("valid_tags"), b.alias("rows_processed"), c.alias("readings"))
 
-    stacked = (
-        marks(files, zero, zero, zero)
-        .unionByName(marks(registered, one, zero, zero))
-        .unionByName(marks(timestamps.filter(F.col("timestamp").isNotNull()), zero, one, zero))
-        .unionByName(marks(accepted_readings, zero, zero, one))
+def rejects(judged: DataFrame) -> DataFrame:
+    """Every rejected header, data row and cell, with its reason."""
+    # A number in a value column is shown as it is, whatever its date format.
+    shown = F.when(F.col("role") != VALUE, F.col("dt"))
+    return judged.filter(F.col("verdict") != "ok").select(
+        *CELL_KEY, F.when(F.col("role").isin(HEADER, VALUE), F.col("tag_code")).alias("tag_code"),
+        cell_text(F.col("kind"), F.col("num"), F.col("text"), shown).alias("raw_value"), F.col("verdict").alias("reason"),
     )
-    return stacked.groupBy(*FILE_KEY).agg(
-        F.sum("valid_tags").alias("valid_tags"),
-        F.sum("rows_processed").alias("rows_processed"),
-        F.sum("readings").alias("readings"),
+
+
+def ingest_counts(judged: DataFrame) -> DataFrame:
+    """Per file: registered tag columns, rows with a valid timestamp, accepted readings.
+
+    Files without headers or data get zeros.
+    """
+    passed = lambda role: F.count_if((F.col("role") == role) & (F.col("verdict") == "ok"))
+    return judged.groupBy(*FILE_KEY).agg(
+        passed(HEADER).alias("valid_tags"),
+        F.count_if((F.col("role") == DATE) & F.col("timestamp").isNotNull()).alias("rows_processed"),
+        passed(VALUE).alias("readings"),
     )
 
 
-def reject_summary(reject_rows: DataFrame, accepted_readings: DataFrame) -> DataFrame:
+def reject_summary(judged: DataFrame) -> DataFrame:
     """Rows per file and reason, with accepted readings counted as 'accepted'."""
-    reasons = reject_rows.select(*FILE_KEY, "reason").unionByName(
-        accepted_readings.select(*FILE_KEY, F.lit("accepted").alias("reason"))
-    )
+    reason = F.when(F.col("verdict") != "ok", F.col("verdict")).when((F.col("role") == VALUE) & (F.col("verdict") == "ok"), "accepted")
+    reasons = judged.select(*FILE_KEY, reason.alias("reason")).where("reason IS NOT NULL")
     return reasons.groupBy(*FILE_KEY, "reason").agg(F.count(F.lit(1)).alias("n"))
 
 

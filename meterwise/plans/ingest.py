@@ -37,11 +37,7 @@ Period = tuple[dt.datetime, dt.datetime]
 class Validated:
     """The lazily defined results of validating a set of logger files."""
 
-    headers: DataFrame
-    registered: DataFrame
-    unknown: DataFrame
-    timestamps: DataFrame
-    classified: DataFrame
+    judged: DataFrame
     accepted: DataFrame
     rejects: DataFrame
     counts: DataFrame
@@ -51,24 +47,14 @@ def validate_cells(cells: DataFrame, tags: DataFrame, layout: LoggerLayout = DEF
                    materialize: bool = False) -> Validated:
     """Validate logger cells against the tag catalog.
 
-    With ``materialize``, the row timestamps and classified cells are written to
-    the checkpoint folder once, so the readings, rejects and counts derived
-    from them do not recompute the joins.
+    All results come from one pass over the cells (:func:`validation.judge_cells`). With
+    ``materialize``, it is written to the checkpoint folder once, so the readings, rejects
+    and counts derived from it do not repeat it.
     """
-    headers = sheet.tag_columns(cells, layout)
-    registered = sheet.resolve_tags(headers, tags)
-    unknown = sheet.unknown_tags(headers, tags)
-    timestamps = sheet.row_timestamps(sheet.row_parts(cells, layout))
+    judged = validation.judge_cells(cells, tags, layout)
     if materialize:
-        registered = cut_lineage(registered)
-        timestamps = cut_lineage(timestamps)
-    classified = validation.classify(sheet.candidates(cells, registered, timestamps, layout))
-    if materialize:
-        classified = cut_lineage(classified)
-    accepted = validation.accepted(classified)
-    rejects = validation.rejects(unknown, timestamps, classified, layout)
-    counts = validation.ingest_counts(sheet.logger_files(cells), registered, timestamps, accepted)
-    return Validated(headers, registered, unknown, timestamps, classified, accepted, rejects, counts)
+        judged = cut_lineage(judged)
+    return Validated(judged, validation.accepted(judged), validation.rejects(judged), validation.ingest_counts(judged))
 
 
 def archive_name(path, now: dt.datetime, failed):
@@ -130,7 +116,7 @@ def apply_validated(
     if period is not None:
         start, end = period
         late = validation.out_of_period(accepted, start, end).join(
-            result.classified.select(*sheet.CELL_KEY, "tag_code", "kind", "num", "text"), sheet.CELL_KEY, "left"
+            result.judged.select(*sheet.CELL_KEY, "tag_code", "kind", "num", "text"), sheet.CELL_KEY, "left"
         )
         reject_rows = reject_rows.unionByName(late.select(
             *sheet.CELL_KEY, "tag_code",

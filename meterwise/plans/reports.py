@@ -205,14 +205,19 @@ def strict_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return stamps.select(*sheet.ROW_KEY, "timestamp")
 
 
+def _sheet_parts(spark, root) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The logger cells, their registered headers and the instants of their rows."""
+    cells = _cells(spark, root)
+    headers = sheet.resolve_tags(sheet.tag_columns(cells), _read(spark, root, "tags"))
+    return cells, headers, sheet.row_timestamps(sheet.row_parts(cells))
+
+
 def unpivot_readings(spark: SparkSession, root: str) -> DataFrame:
-    v = _validated(spark, root)
-    return sheet.unpivot_readings(_cells(spark, root), v.registered, v.timestamps)
+    return sheet.unpivot_readings(*_sheet_parts(spark, root))
 
 
 def _candidates(spark, root) -> DataFrame:
-    v = _validated(spark, root)
-    return sheet.candidates(_cells(spark, root), v.registered, v.timestamps)
+    return sheet.candidates(*_sheet_parts(spark, root))
 
 
 def drop_missing(spark: SparkSession, root: str) -> DataFrame:
@@ -247,8 +252,7 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    v = _validated(spark, root)
-    return validation.reject_summary(v.rejects, v.accepted)
+    return validation.reject_summary(_validated(spark, root).judged)
 
 
 def period_check(spark: SparkSession, root: str) -> DataFrame:

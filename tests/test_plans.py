@@ -45,3 +45,9 @@ def test_dashboard_scans_the_readings_once(spark, tiny_dir):
     plan = _plan(reports.dashboard(spark, tiny_dir))
     assert len(re.findall(r"measurements\.parquet", plan)) == 1, plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_logger_cells_are_scanned_once(spark, tiny_dir):
+    for report in (reports.valid_readings, reports.rejects, reports.ingest_counts, reports.reject_summary):
+        plan = _plan(report(spark, tiny_dir))
+        assert len(re.findall(r"sheet_cells\.parquet", plan)) == 1, f"{report.__name__}: {plan}"
