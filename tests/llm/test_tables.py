@@ -20,6 +20,27 @@ def test_mix_reaches_its_targets(spark):
     assert all(abs(r["taken"] - r["target"]) <= 70 and r["most"] <= 3 for r in by_source)
 
 
+def test_long_documents_are_drawn_less_often_and_gaps_are_filled(spark):
+    rows = [(i, "ab"[i % 2], 20_000 if i % 100 < 2 else 800 + i * 7 % 900 if i % 4 < 2 else 1 + i % 50) for i in range(4000)]
+    mixed = mixing.plan_mix(cut_lineage(spark.createDataFrame(rows, "doc_id long, source string, size long")), ["doc_id"]).collect()
+    for source in "ab":
+        taken = sum(r["copies"] * r["size"] for r in mixed if r["source"] == source)
+        target = next(r["target"] for r in mixed if r["source"] == source)
+        # All documents of less than 800 words are taken; with one more or less the sum would be farther off.
+        assert abs(target - taken) <= 850
+    share = lambda fits: sum(r["copies"] for r in mixed if r["source"] == "a" and fits(r["size"])) / sum(r["source"] == "a" and fits(r["size"]) for r in mixed)
+    assert share(lambda size: size < 60) == 1 > share(lambda size: 800 <= size < 2000) > 1.5 * share(lambda size: size == 20_000) > 0
+
+
+def test_the_sample_takes_the_lowest_ranks_that_fit(spark):
+    rows = [(i, "a" if i % 3 else "b", 64) for i in range(300)]
+    sized = cut_lineage(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    mixed = mixing.plan_mix(sized, ["doc_id"]).withColumn("u", mixing._uniform(["doc_id"])).where("source = 'a'").collect()
+    # All sizes are equal, so source a takes a third of all words: the documents with the least random numbers.
+    in_order = [r["copies"] for r in sorted(mixed, key=lambda r: r["u"])]
+    assert in_order == [1] * 100 + [0] * 100
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sources = spark.createDataFrame([("a", 1000, 1.0), ("b", 10, 2.0), ("c", 100, 3.0), ("d", 0, 1.0)], "source string, source_size long, weight double")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sources).collect()}
