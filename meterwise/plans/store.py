@@ -8,6 +8,8 @@ Layout under one root folder (any Hadoop-compatible path)::
     catalog_revisions/ revision_violations/ tag_versions/   what each catalog workbook did
     hourly_summaries/version=*/month=yyyy_MM/               sketches of each hour's values
     alarms/ reading_spans/ bound_changes/                   alarms, and what they follow from
+    open_readings/ daily_figures/version=*/month=yyyy-MM-dd/ readings of open days, figures of closed ones
+    late_readings/                          readings that came after their day was closed
     rollups/<name>/version=*/month=yyyy_MM/ the five rollups
     rejects/                                every rejected header, row and cell
     file_outcomes/                          one row per handled file arrival
@@ -17,7 +19,7 @@ one :meth:`Store.transaction` become current together, so a job that dies leaves
 the store as it was. Replaced folders stay for readers that still use them;
 :meth:`Store.replaced_folders` lists them for a clean-up job.
 
-The two ledgers are appended to. Their rows have keys, and a file's outcome is
+The ledgers are appended to. Their rows have keys, and a file's outcome is
 written after its readings are current, so a rerun completes what is missing.
 """
 
@@ -47,7 +49,8 @@ MEASUREMENT_STORE = T.StructType(schemas.MEASUREMENTS.fields + DELIVERY + [MONTH
 GAUGE_STORE = T.StructType(schemas.GAUGE_ROLLUP.fields + [MONTH])
 COUNTER_STORE = T.StructType(schemas.COUNTER_ROLLUP.fields + [MONTH])
 SUMMARY_STORE = T.StructType(schemas.HOURLY_SUMMARIES.fields + [MONTH])
-LEDGERS = {"rejects": schemas.REJECTS, "file_outcomes": schemas.OUTCOMES}
+FIGURE_STORE = T.StructType(schemas.DAILY_FIGURES.fields + [MONTH])
+LEDGERS = {"rejects": schemas.REJECTS, "file_outcomes": schemas.OUTCOMES, "late_readings": schemas.LATE_READINGS}
 
 
 class Store:
@@ -88,7 +91,7 @@ class Store:
         """Version folders of which the last commit uses nothing."""
         state, unused = self.state(), []
         for name in [*schemas.CATALOG_TABLES, *schemas.REVISION_TABLES, *LEDGERS, "measurements", "hourly_summaries",
-                     "alarms", "reading_spans", "bound_changes", *(f"rollups/{r}" for r in ROLLUPS)]:
+                     "alarms", "reading_spans", "bound_changes", "open_readings", "daily_figures", *(f"rollups/{r}" for r in ROLLUPS)]:
             used = {f"version={v}" for v in state.get(name, {}).values()}
             found = commits.names_in(self.spark, self.path(name))
             unused += [self.path(f"{name}/{n}") for n in found if n.startswith("version=") and n not in used]
@@ -138,6 +141,16 @@ class Store:
             kept = {} if replaced is None else {m: v for m, v in self.state().get(name, {}).items() if m not in replaced}
             self._staged[name] = kept | written
 
+    def months_of(self, name: str) -> set[str]:
+        """The ``month`` keys that a table holds."""
+        return set(self.state().get(name, {}))
+
+    def drop_months(self, name: str, months: Iterable[str]) -> None:
+        """Leave ``months`` out of a table from now on."""
+        gone = set(months)
+        with self.transaction():
+            self._staged[name] = {m: v for m, v in self.state().get(name, {}).items() if m not in gone}
+
     def import_tables(self, source: dict[str, DataFrame]) -> None:
         """Load existing catalog and measurement tables into a new store."""
         actions = [
@@ -205,7 +218,7 @@ class Store:
         of a ledger that grows with every delivery.
         """
         schema = LEDGERS[name]
-        time_col = "file_time" if name == "rejects" else "modification_time"
+        time_col = "file_time" if "file_time" in schemas.columns(schema) else "modification_time"
         rows = cut_lineage(rows.select(*schemas.columns(schema)))
         lo, hi = rows.agg(F.min(time_col), F.max(time_col)).collect()[0]
         if lo is None:

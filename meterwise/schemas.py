@@ -142,6 +142,26 @@ ALARMS = _struct(
     ("closed_at", TS),
 )
 
+# A closed day's readings of each tag, and those that came after it was closed.
+DAILY_FIGURES = _struct(
+    ("day", T.DateType()),
+    ("tag_id", T.LongType()),
+    ("readings", T.LongType()),
+    ("min_value", T.DoubleType()),
+    ("max_value", T.DoubleType()),
+    ("avg_value", T.DoubleType()),
+)
+LATE_READINGS = _struct(
+    ("file", T.StringType()),
+    ("file_time", TS),
+    ("row", T.IntegerType()),
+    ("col", T.IntegerType()),
+    ("tag_id", T.LongType()),
+    ("timestamp", TS),
+    ("value", T.DoubleType()),
+    ("arrived_at", TS),
+)
+
 DASHBOARD = _struct(
     ("time_bucket", TS),
     ("building_name", T.StringType()),
