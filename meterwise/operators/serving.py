@@ -13,7 +13,10 @@ from meterwise.session import broadcast_if_small
 
 
 def _in_range(df: DataFrame, column: str, start, end) -> DataFrame:
+    """Rows in ``[start, end)``. Stored tables have a ``month``, which is bounded too, so others stay unread."""
     c = F.col(column)
+    if "month" in df.columns:
+        df = df.filter((F.col("month") >= month_key(F.lit(start))) & (F.col("month") <= month_key(F.lit(end))))
     return df.filter((c >= F.lit(start)) & (c < F.lit(end)))
 
 
@@ -62,10 +65,6 @@ def tag_history(
     elif tag_ids is not None:
         rows = rows.filter(F.col("tag_id").isin(list(tag_ids)))
     rows = _in_range(rows, "timestamp", start, end)
-    if "month" in measurements.columns:
-        rows = rows.filter(
-            (F.col("month") >= month_key(F.lit(start))) & (F.col("month") <= month_key(F.lit(end)))
-        )
     rows = rows.select("tag_id", "timestamp", "value")
     if n is None:
         ranked = newest_first_positions(rows)
