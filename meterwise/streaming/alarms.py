@@ -24,7 +24,6 @@ from meterwise import schemas
 from meterwise.functions.buckets import month_key
 from meterwise.operators.series import DAY
 from meterwise.operators.slices import in_slices
-from meterwise.operators.upsert import latest_deliveries
 from meterwise.operators.usage import SILENCE_SECONDS, hourly_spans, silences
 from meterwise.operators.validation import range_verdict
 from meterwise.plans.store import MONTH, Store
@@ -93,7 +92,7 @@ def alarm_batch(store: Store):
         # Of two readings of one tag and instant, that of the later batch counts, then the greater.
         delivery = {"file_time": F.timestamp_seconds(F.lit(batch_id)), "file": F.lit("stream"), "row": F.lit(0), "col": F.lit(0)}
         with store.transaction():
-            months = store.upsert_measurements(latest_deliveries(batch.where("timestamp IS NOT NULL").withColumns(delivery)))
+            months = store.upsert_measurements(batch.where("timestamp IS NOT NULL").withColumns(delivery))
             if months:
                 renew_alarms(store, months)
 
