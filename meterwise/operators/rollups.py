@@ -184,9 +184,11 @@ def bucket_stats(measurements: DataFrame, flat: DataFrame, as_of, names: Iterabl
     measures = sorted({g.measure for g in GAUGES if g.name in names} | ({ENERGY} if COUNTER in names else set()))
     facts = within_horizon(measurements, as_of).select("timestamp", "tag_id", "value")
     wanted = facts.join(_rollup_tags(flat, measures).select("tag_id"), "tag_id", "left_semi")
-    timed = wanted.withColumn("half_hour", time_bucket(F.col("timestamp"), HALF_HOUR))
-    spread = timed.repartitionByRange if in_order else timed.repartition
-    readings = rollup_input(spread(tasks_for(wanted, READINGS_PER_TASK), "half_hour"), flat, measures, as_of)
+    half_hour = time_bucket(F.col("timestamp"), HALF_HOUR)
+    spread = wanted.repartitionByRange if in_order else wanted.repartition
+    # The half hour is worked out again on arrival, as it would add a tenth to what is moved.
+    moved = spread(tasks_for(wanted, READINGS_PER_TASK), half_hour).withColumn("half_hour", half_hour)
+    readings = rollup_input(moved, flat, measures, as_of)
     routed = readings.withColumn("spec", F.explode(_spec_array(F.col("measure_type_name")))).where(F.col("spec.rollup").isin(*names))
     width_us = F.col("spec.width").cast("long") * F.lit(1_000_000)
     us = F.unix_micros(F.col("timestamp"))

@@ -37,6 +37,14 @@ def test_named_rollups_equal_those_of_the_shared_pass(spark, tiny_dir):
         assert alone.exceptAll(shared).isEmpty() and shared.exceptAll(alone).isEmpty(), name
 
 
+def test_only_instant_tag_and_value_are_moved_for_rollups(spark, tiny_dir):
+    readings, flat = tables.read_table(spark, tiny_dir, "measurements"), tables.read_flat_catalog(spark, tiny_dir)
+    for in_order in (True, False):
+        plan = rollups.bucket_stats(readings, flat, reports.AS_OF, in_order=in_order)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_NUM") == 1 and "ENSURE_REQUIREMENTS" not in plan, plan
+        assert "half_hour" not in plan.split("REPARTITION_BY_NUM")[1].split("measurements.parquet")[0], plan
+
+
 def test_staged_rows_are_compressed_columns_and_leave_with_the_job(spark):
     folder = checkpoint_dir(spark).removeprefix("file:")
     before = set(os.listdir(folder))
