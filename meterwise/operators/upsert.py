@@ -48,8 +48,10 @@ def upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Stored rows whose key has no update, plus every (deduplicated) update.
 
     ``updates`` must already hold one row per key (see :func:`latest_updates`).
-    Applying the same updates twice gives the same rows as applying them once.
+    Applying the same updates twice gives the same rows as applying them once. Both sides
+    are read once and brought together by key, so costly updates are not worked out again.
     """
     cols = ["timestamp", "tag_id", "value"]
-    kept = current.select(*cols).join(updates.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(updates.select(*cols))
+    rows = current.select(*cols, F.lit(False).alias("arriving")).unionByName(updates.select(*cols, F.lit(True).alias("arriving")))
+    renewed = F.max("arriving").over(Window.partitionBy(*KEY))
+    return rows.withColumn("renewed", renewed).where("arriving OR NOT renewed").select(*cols)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from meterwise.operators import rollups, validation
-from meterwise.operators.upsert import merge_deliveries
+from meterwise.operators.upsert import merge_deliveries, upsert
 from meterwise.plans import reports
 from meterwise.session import checkpoint_dir, staging
 from meterwise.sources import tables
@@ -45,6 +45,13 @@ def test_only_instant_tag_and_value_are_moved_for_rollups(spark, tiny_dir):
         assert "half_hour" not in plan.split("REPARTITION_BY_NUM")[1].split("measurements.parquet")[0], plan
 
 
+def test_upsert_works_out_the_updates_once(spark, tmp_path):
+    for name in ("stored", "updates"):
+        spark.range(3).selectExpr("timestamp_seconds(id) AS timestamp", "id AS tag_id", "0D AS value").write.parquet(f"{tmp_path}/{name}")
+    merged = upsert(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("stored", "updates")))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+
+
 def test_staged_rows_are_compressed_columns_and_leave_with_the_job(spark):
     folder = checkpoint_dir(spark).removeprefix("file:")
     before = set(os.listdir(folder))
