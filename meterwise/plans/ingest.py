@@ -20,7 +20,6 @@ from meterwise import schemas
 from meterwise.functions.values import cell_text
 from meterwise.operators import sheet, validation
 from meterwise.operators.sheet import DEFAULT_LAYOUT, FILE_KEY, LoggerLayout
-from meterwise.operators.upsert import latest_deliveries
 from meterwise.plans.refresh import refresh_rollups, restate_months
 from meterwise.plans.store import Store
 from meterwise.session import broadcast_if_small, staging
@@ -179,7 +178,7 @@ def rebuild_history(
     )
     with staging(store.spark) as stage, store.transaction():
         result = validate_cells(cells, tags, layout, stage)
-        store.write_measurements(latest_deliveries(result.accepted))
+        store.replace_measurements(result.accepted)
         store.write("rejects", result.rejects.select(*schemas.columns(schemas.REJECTS)))
         store.write("file_outcomes", outcome_rows(files, result.counts, now))
         refresh_rollups(store, as_of, now)

@@ -204,10 +204,19 @@ class Store:
         if not months:
             return []
         stored = self.read_months("measurements", MEASUREMENT_STORE, months).withColumn("arriving", F.lit(False))
-        rows = stored.unionByName(arriving.select(*stored.columns)).repartitionByRange("month", *READING_ORDER)
-        self.write_months("measurements", merge_deliveries(rows), READING_ORDER, months, spread=False)
+        self._write_merged(stored.unionByName(arriving.select(*stored.columns)), months)
         return sorted(months)
 
+    def replace_measurements(self, deliveries: DataFrame) -> None:
+        """Replace all readings by ``deliveries``, of which the latest wins for each key."""
+        columns = schemas.columns(MEASUREMENT_STORE)
+        keyed = deliveries.withColumn("month", month_key(F.col("timestamp")))
+        self._write_merged(keyed.select(*columns, F.lit(True).alias("arriving")))
+
+    def _write_merged(self, rows: DataFrame, months: Iterable[str] | None = None) -> None:
+        merged = merge_deliveries(rows.repartitionByRange("month", *READING_ORDER))
+        self.write_months("measurements", merged, READING_ORDER, months, spread=False)
+
     # -- ledgers ---------------------------------------------------------------
 
     def append_new(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:

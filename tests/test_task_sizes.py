@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meterwise.operators import rollups, validation
 from meterwise.operators.upsert import merge_deliveries, upsert
 from meterwise.plans import reports
-from meterwise.session import checkpoint_dir, staging
+from meterwise.plans.store import Store
+from meterwise.session import checkpoint_dir, fresh_dir, staging
 from meterwise.sources import tables
 
 
@@ -52,6 +53,16 @@ def test_upsert_works_out_the_updates_once(spark, tmp_path):
     assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
 
 
+def test_replacing_all_readings_keeps_the_latest_delivery_of_each_key(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    rows = [(day(1), 1, 1.0, day(2), "a", 1, 1), (day(1), 1, 2.0, day(3), "a", 1, 1), (day(1), 2, 3.0, day(2), "a", 1, 2)]
+    made = spark.createDataFrame(rows, "timestamp timestamp, tag_id long, value double, file_time timestamp, file string, row int, col int")
+    store = Store(spark, fresh_dir(spark, "replace"))
+    store.replace_measurements(made.withColumn("timestamp", F.lit(dt.datetime(2024, 5, 1))))
+    store.replace_measurements(made)
+    assert sorted(map(tuple, store.measurements().select("tag_id", "value", "month").collect())) == [(1, 2.0, "2025_01"), (2, 3.0, "2025_01")]
+
+
 def test_staged_rows_are_compressed_columns_and_leave_with_the_job(spark):
     folder = checkpoint_dir(spark).removeprefix("file:")
     before = set(os.listdir(folder))
