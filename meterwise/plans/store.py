@@ -30,7 +30,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,7 @@ from meterwise.operators.catalog import flat_catalog
 from meterwise.operators.rollups import COUNTER, ROLLUPS
 from meterwise.operators.upsert import DELIVERY_ORDER, merge_deliveries
 from meterwise.plans import commits
-from meterwise.session import configure, cut_lineage, run_together
+from meterwise.session import broadcast_rows_limit, configure, cut_lineage, run_together
 
 MONTH = T.StructField("month", T.StringType(), True)
 # Each reading keeps the delivery it came in, so that an older one never replaces it.
@@ -53,6 +53,24 @@ FIGURE_STORE = T.StructType(schemas.DAILY_FIGURES.fields + [MONTH])
 READING_ORDER = ["tag_id", "timestamp"]
 LEDGERS = {"rejects": schemas.REJECTS, "file_outcomes": schemas.OUTCOMES, "late_readings": schemas.LATE_READINGS}
 
+# A task sorts at most so many readings where it reads them, and files of fewer are small.
+READINGS_PER_TASK = 4_000_000
+READINGS_PER_FILE = 100_000
+SMALL_FILES_PER_MONTH = 8
+
+
+def _in_good_pieces(readings: DataFrame, month: Column) -> bool:
+    """Whether the tasks that read the rows can sort them and write them by month, without many small files."""
+    pieces = readings.groupBy(F.spark_partition_id().alias("task"), month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    tasks = pieces.groupBy("task").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"), F.collect_set("month").alias("months"))
+    largest, rows, files, months = tasks.agg(
+        F.max("n"), F.sum("n"), F.sum("files"), F.size(F.array_distinct(F.flatten(F.collect_set("months"))))).first()
+    return not rows or (largest <= READINGS_PER_TASK and files <= rows / READINGS_PER_FILE + SMALL_FILES_PER_MONTH * months)
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    return merge_deliveries(rows.repartitionByRange("month", *READING_ORDER))
+
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
@@ -186,25 +204,40 @@ class Store:
         return self.read_months("measurements", MEASUREMENT_STORE, months).select("timestamp", "tag_id", "value", "month")
 
     def write_measurements(self, df: DataFrame, months: Iterable[str] | None = None) -> None:
-        """Replace all readings, or those of ``months``. Readings without a delivery are older than any."""
+        """Replace all readings, or those of ``months``. Readings without a delivery are older than any.
+
+        Readings that come roughly in the order of time, as logs do, are sorted where they are read. Others
+        are spread by month first, as each task would write a small file for every month.
+        """
         month = month_key(F.col("timestamp"))
         added = {f.name: F.lit(None).cast(f.dataType) for f in DELIVERY if f.name not in df.columns} | {"month": month}
-        rows = df.repartitionByRange(month, *READING_ORDER).withColumns(added).select(*schemas.columns(MEASUREMENT_STORE))
-        self.write_months("measurements", rows, READING_ORDER, months, spread=False)
+        rows = df if _in_good_pieces(df, month) else df.repartitionByRange(month, *READING_ORDER)
+        self.write_months("measurements", rows.withColumns(added).select(*schemas.columns(MEASUREMENT_STORE)), READING_ORDER, months,
+                          spread=False)
 
     def upsert_measurements(self, updates: DataFrame) -> list[str]:
         """Merge readings with their deliveries into their months; return those months.
 
         For each key the latest delivery wins, whether it arrives now or came before. The
-        updates may hold a key many times. They are read more than once, and moved once,
-        together with the stored readings of their months.
+        updates may hold a key many times, and are read more than once. Of the stored readings, only those of
+        a tag and day with updates are moved to be merged; the others are written again where they are read.
         """
         arriving = updates.withColumns({"month": month_key(F.col("timestamp")), "arriving": F.lit(True)})
-        months = [r["month"] for r in arriving.select("month").distinct().collect()]
+        day = F.to_date("timestamp")
+        days = cut_lineage(arriving.select("month", F.col("tag_id").alias("tag"), day.alias("day")).distinct())
+        months = [r["month"] for r in days.select("month").distinct().collect()]
         if not months:
             return []
         stored = self.read_months("measurements", MEASUREMENT_STORE, months).withColumn("arriving", F.lit(False))
-        self._write_merged(stored.unionByName(arriving.select(*stored.columns)), months)
+        arriving = arriving.select(*stored.columns)
+        if days.count() > broadcast_rows_limit(self.spark) or not _in_good_pieces(stored, F.col("month")):
+            self._write_merged(stored.unionByName(arriving), months)
+            return sorted(months)
+        renewed = F.col("tag_id").eqNullSafe(F.col("tag")) & day.eqNullSafe(F.col("day"))
+        days = F.broadcast(days.drop("month"))
+        merged = _merged(stored.join(days, renewed, "left_semi").unionByName(arriving))
+        others = stored.join(days, renewed, "left_anti").drop("arriving")
+        self.write_months("measurements", others.unionByName(merged), READING_ORDER, months, spread=False)
         return sorted(months)
 
     def replace_measurements(self, deliveries: DataFrame) -> None:
@@ -214,8 +247,7 @@ class Store:
         self._write_merged(keyed.select(*columns, F.lit(True).alias("arriving")))
 
     def _write_merged(self, rows: DataFrame, months: Iterable[str] | None = None) -> None:
-        merged = merge_deliveries(rows.repartitionByRange("month", *READING_ORDER))
-        self.write_months("measurements", merged, READING_ORDER, months, spread=False)
+        self.write_months("measurements", _merged(rows), READING_ORDER, months, spread=False)
 
     # -- ledgers ---------------------------------------------------------------
 

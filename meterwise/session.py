@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stored reading takes some five bytes, so the usual 128 MB would be too many rows for a task to sort.
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterwise.operators import rollups, validation
 from meterwise.operators.upsert import merge_deliveries, upsert
 from meterwise.plans import reports
+from meterwise.plans import store as plans_store
 from meterwise.plans.store import Store
 from meterwise.session import checkpoint_dir, fresh_dir, staging
 from meterwise.sources import tables
@@ -63,6 +64,36 @@ def test_replacing_all_readings_keeps_the_latest_delivery_of_each_key(spark):
     assert sorted(map(tuple, store.measurements().select("tag_id", "value", "month").collect())) == [(1, 2.0, "2025_01"), (2, 3.0, "2025_01")]
 
 
+READINGS = "timestamp timestamp, tag_id long, value double"
+
+
+def test_upsert_moves_only_readings_of_renewed_tags_and_days(spark, monkeypatch):
+    day = lambda n, hour=0: dt.datetime(2025, 1, n, hour)
+    store, moved = Store(spark, fresh_dir(spark, "moved")), []
+    store.write_measurements(spark.createDataFrame([(day(n, h), tag, 1.0) for n in (1, 2) for h in (0, 9) for tag in (1, 2)], READINGS))
+    monkeypatch.setattr(plans_store, "merge_deliveries", lambda rows: moved.append(rows) or merge_deliveries(rows))
+    late = spark.createDataFrame([(day(1, 9), 1, 2.0)], READINGS).withColumns(
+        {"file_time": F.lit(day(3)), "file": F.lit("a"), "row": F.lit(1), "col": F.lit(1)})
+    before = store.read_months("measurements", plans_store.MEASUREMENT_STORE)
+    assert store.upsert_measurements(late) == ["2025_01"]
+    assert moved[0].count() == 3
+    expected = before.where("tag_id <> 1 OR timestamp <> '2025-01-01 09:00:00'").select("timestamp", "tag_id", "value").unionByName(
+        late.select("timestamp", "tag_id", "value"))
+    assert sorted(store.measurements().drop("month").collect()) == sorted(expected.collect())
+
+
+def test_readings_in_order_of_time_are_stored_where_they_are_read(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(Store, "write_months", lambda self, name, df, *_, **__: written.append(df))
+    monkeypatch.setattr(plans_store, "SMALL_FILES_PER_MONTH", 2)
+    store = Store(spark, fresh_dir(spark, "order"))
+    for number in ("id", "id * 37 % 360"):
+        store.write_measurements(spark.range(0, 360, 1, 8).selectExpr(
+            f"timestamp_seconds(1735689600 + ({number}) * 86400) AS timestamp", "id AS tag_id", "0D AS value"))
+    in_order, mixed = (df._jdf.queryExecution().executedPlan().toString() for df in written)
+    assert "Exchange" not in in_order and "Exchange rangepartitioning" in mixed
+
+
 def test_staged_rows_are_compressed_columns_and_leave_with_the_job(spark):
     folder = checkpoint_dir(spark).removeprefix("file:")
     before = set(os.listdir(folder))
