@@ -23,8 +23,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A stored reading takes some five bytes, so the usual 128 MB would be too many rows for a task to sort.
-    "spark.sql.files.maxPartitionBytes": "16m",
+    # A stored reading takes some five bytes, and a shuffled one ten. The usual sizes, 128 and 64 MB, would
+    # be too many rows for a task to sort in memory.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Jobs of many queries would otherwise fill the disks with the shuffles of all of them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 

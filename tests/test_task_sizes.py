@@ -47,6 +47,17 @@ def test_only_instant_tag_and_value_are_moved_for_rollups(spark, tiny_dir):
         assert "half_hour" not in plan.split("REPARTITION_BY_NUM")[1].split("measurements.parquet")[0], plan
 
 
+def test_a_job_leaves_no_shuffle_files(spark):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "/shuffle_" in f}
+
+    before, path = shuffles(), fresh_dir(spark, "spread")
+    spark.range(1000).repartitionByRange(4, F.xxhash64("id")).write.parquet(path)
+    assert spark.read.parquet(path).count() == 1000
+    assert not shuffles() - before
+
+
 def test_upsert_works_out_the_updates_once(spark, tmp_path):
     for name in ("stored", "updates"):
         spark.range(3).selectExpr("timestamp_seconds(id) AS timestamp", "id AS tag_id", "0D AS value").write.parquet(f"{tmp_path}/{name}")
