@@ -58,7 +58,8 @@ GAUGES = (
 COUNTER = "integrated_power_30min"
 ROLLUPS = tuple(g.name for g in GAUGES) + (COUNTER,)
 GAUGE_BY_NAME = {g.name: g for g in GAUGES}
-READINGS_PER_TASK = 500_000
+# Grouped under their names, a task's readings take about a kilobyte each.
+READINGS_PER_TASK = 150_000
 
 
 def rollup_input(measurements: DataFrame, flat: DataFrame, measures: list[str], as_of: dt.date | str) -> DataFrame:
@@ -71,13 +72,12 @@ def rollup_input(measurements: DataFrame, flat: DataFrame, measures: list[str],
     return facts.drop("month").join(_rollup_tags(flat, measures), "tag_id", "inner")
 
 
+def _active_tags(flat: DataFrame, measures: list[str]) -> DataFrame:
+    return flat.filter((F.col("is_active") == F.lit(True)) & F.col("measure_type_name").isin(measures)).select("tag_id", *GAUGE_KEYS[1:])
+
+
 def _rollup_tags(flat: DataFrame, measures: list[str]) -> DataFrame:
-    return broadcast_if_small(
-        flat.filter((F.col("is_active") == F.lit(True)) & F.col("measure_type_name").isin(measures)).select(
-            "tag_id", "building_id", "building_name", "location_id", "location_name", "floor",
-            "measure_type_id", "measure_type_name",
-        )
-    )
+    return broadcast_if_small(_active_tags(flat, measures))
 
 
 def _gauge_aggs() -> list[Column]:
@@ -175,7 +175,7 @@ def bucket_stats(measurements: DataFrame, flat: DataFrame, as_of, names: Iterabl
     reading feeds both the one- and five-minute rollups), bucketed at that
     rollup's width and aggregated once. Counter rows are keyed by tag; gauge
     rows pool their tags. The result carries a ``rollup`` column and a ``month``
-    key of its bucket, and feeds :func:`gauge_part` and :func:`counter_closing`.
+    key of its bucket, and feeds :func:`gauge_part` and the dashboard.
 
     The readings are shuffled by half hour, which holds whole buckets of every width, before they
     get their names and are grouped: most buckets have a reading or two, so aggregates would be
@@ -215,14 +215,39 @@ def gauge_part(stats: DataFrame, name: str) -> DataFrame:
     return stats.filter(F.col("rollup") == F.lit(name)).select(*GAUGE_COLUMNS, "month")
 
 
-def counter_closing(stats: DataFrame) -> DataFrame:
-    """Counter closing values from :func:`bucket_stats` output, before reset flags."""
-    return stats.filter(F.col("rollup") == F.lit(COUNTER)).select(
-        F.col("time_bucket").alias("half_hour_bucket"), "building_id", "building_name", "location_id",
-        "location_name", "floor", "tag_id", "last_value", "last_timestamp", "month",
-    )
+def closing_values(measurements: DataFrame, flat: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """``half_hour_bucket, tag_id, last_value, last_timestamp, month`` of the active energy meters, without names."""
+    facts = within_horizon(measurements, as_of).select("timestamp", "tag_id", "value")
+    metered = facts.join(_rollup_tags(flat, [ENERGY]).select("tag_id"), "tag_id", "left_semi")
+    closing = last_per_bucket(metered, HALF_HOUR).withColumnRenamed("bucket", "half_hour_bucket")
+    return closing.withColumn("month", month_key(F.col("half_hour_bucket")))
+
 
+def counter_part(flagged: DataFrame, flat: DataFrame) -> DataFrame:
+    """The counter rollup with its ``month`` key, in spans of time, from :func:`closing_values` with reset flags.
 
-def counter_part(closing: DataFrame) -> DataFrame:
-    """Counter rollup rows with reset flags over all closing values given."""
-    return flag_resets(closing, "half_hour_bucket", "last_value", "monthly_reset").select(*COUNTER_COLUMNS, "month")
+    Rows get their names last, as these are several times larger than the values. Of a meter that is
+    registered at several places, the rows of the first one carry the flag.
+    """
+    meters = _active_tags(flat, [ENERGY]).distinct()
+    first = F.row_number().over(Window.partitionBy("tag_id").orderBy(*GAUGE_KEYS[1:])) == 1
+    names = broadcast_if_small(meters.withColumn("first", first))
+    named = flagged.repartitionByRange("month", "half_hour_bucket").join(names, "tag_id")
+    return named.withColumn("monthly_reset", F.col("monthly_reset") & F.col("first")).select(*COUNTER_COLUMNS, "month")
+
+
+def month_edges(counter: DataFrame) -> DataFrame:
+    """The first and last closing value of each meter and month of a counter rollup.
+
+    ``flagged`` is the reset flag of a first one and null for a last one. Resets at the borders of
+    months follow from these values alone.
+    """
+    value = ["half_hour_bucket", "last_value"]
+    ends = counter.groupBy("month", "tag_id").agg(
+        F.min(F.struct("half_hour_bucket", (~F.col("monthly_reset")).alias("steady"), "last_value")).alias("first"),
+        F.max(F.struct(*value)).alias("last"),
+    )
+    firsts = ends.select("month", "tag_id", *(f"first.{c}" for c in value), (~F.col("first.steady")).alias("flagged"))
+    lasts = ends.where("last.half_hour_bucket > first.half_hour_bucket").select(
+        "month", "tag_id", *(f"last.{c}" for c in value), F.lit(None).cast("boolean").alias("flagged"))
+    return firsts.unionByName(lasts)

@@ -40,7 +40,7 @@ from meterwise.operators.catalog import flat_catalog
 from meterwise.operators.rollups import COUNTER, ROLLUPS
 from meterwise.operators.upsert import DELIVERY_ORDER, merge_deliveries
 from meterwise.plans import commits
-from meterwise.session import broadcast_rows_limit, configure, cut_lineage, run_together
+from meterwise.session import broadcast_rows_limit, configure, cut_lineage, run_together, tasks_for
 
 MONTH = T.StructField("month", T.StringType(), True)
 # Each reading keeps the delivery it came in, so that an older one never replaces it.
@@ -54,7 +54,7 @@ READING_ORDER = ["tag_id", "timestamp"]
 LEDGERS = {"rejects": schemas.REJECTS, "file_outcomes": schemas.OUTCOMES, "late_readings": schemas.LATE_READINGS}
 
 # A task sorts at most so many readings where it reads them, and files of fewer are small.
-READINGS_PER_TASK = 4_000_000
+READINGS_PER_TASK = 2_000_000
 READINGS_PER_FILE = 100_000
 SMALL_FILES_PER_MONTH = 8
 
@@ -211,7 +211,7 @@ class Store:
         """
         month = month_key(F.col("timestamp"))
         added = {f.name: F.lit(None).cast(f.dataType) for f in DELIVERY if f.name not in df.columns} | {"month": month}
-        rows = df if _in_good_pieces(df, month) else df.repartitionByRange(month, *READING_ORDER)
+        rows = df if _in_good_pieces(df, month) else df.repartitionByRange(tasks_for(df, READINGS_PER_TASK), month, *READING_ORDER)
         self.write_months("measurements", rows.withColumns(added).select(*schemas.columns(MEASUREMENT_STORE)), READING_ORDER, months,
                           spread=False)
 

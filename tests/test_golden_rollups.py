@@ -46,7 +46,7 @@ def _delivery(spark, day, rows):
                            F.lit("a.xlsx").alias("file"), F.lit(40).alias("row"), F.lit(4).alias("col"))
 
 
-def test_rollups_match_the_worked_example(spark):
+def _store(spark):
     store = Store(spark, fresh_dir(spark, "golden"))
     catalog = {
         "buildings": (BUILDINGS, ["building_id", "building_name"]),
@@ -55,6 +55,11 @@ def test_rollups_match_the_worked_example(spark):
         "tags": (TAGS, ["tag_id", "building_id", "location_id", "measure_type_id", "tag_code", "is_active"]),
     }
     store.import_tables({name: _padded(_table(spark, *table), name) for name, table in catalog.items()})
+    return store
+
+
+def test_rollups_match_the_worked_example(spark):
+    store = _store(spark)
     store.upsert_measurements(_delivery(spark, "2025-08-01", AUGUST))
     refresh_rollups(store, AS_OF, NOW)
     restate_months(store, AS_OF, store.upsert_measurements(_delivery(spark, "2025-07-31", JULY)), NOW)
@@ -74,3 +79,26 @@ def test_rollups_match_the_worked_example(spark):
         (7, "23:00", 110, False), (7, "23:30", 110, False), (7, "00:00", 5, True), (7, "02:00", 9, False),
         (7, "02:30", 8, True), (8, "23:00", 500, False)]
     assert dashboard(stored_rollups(store)).count() == 14
+
+
+def test_restated_resets_equal_those_of_a_full_refresh(spark):
+    """Corrections set and clear the flags of later months, also where a month lies between."""
+    store = _store(spark)
+    for day, rows in {
+        "2025-03-05": [(7, "01:00:00", 50), (8, "01:00:00", 50)],
+        "2025-05-05": [(7, "01:00:00", 60), (7, "02:00:00", 70), (8, "01:00:00", 40)],
+        "2025-06-05": [(7, "01:00:00", 80), (7, "02:00:00", 75), (8, "01:00:00", 45), (8, "02:00:00", 46)],
+    }.items():
+        store.upsert_measurements(_delivery(spark, day, rows))
+    refresh_rollups(store, AS_OF, NOW)
+    resets = lambda: sorted((r["tag_id"], f"{r['half_hour_bucket']:%m-%d %H}") for r in store.rollup("integrated_power_30min").where("monthly_reset").collect())
+    rows = lambda: sorted(map(tuple, store.rollup("integrated_power_30min").collect()))
+    assert resets() == [(7, "06-05 02"), (8, "05-05 01")]
+    before = store.state()["rollups/integrated_power_30min"]
+    touched = store.upsert_measurements(_delivery(spark, "2025-03-05", [(7, "05:00:00", 65), (8, "05:00:00", 30)]))
+    restate_months(store, AS_OF, touched, NOW)
+    after, restated = store.state()["rollups/integrated_power_30min"], rows()
+    assert resets() == [(7, "05-05 01"), (7, "06-05 02"), (8, "03-05 05")]
+    assert {month for month in after if after[month] != before[month]} == {"2025_03", "2025_05"}
+    refresh_rollups(store, AS_OF, NOW)
+    assert rows() == restated

@@ -7,10 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from meterwise import schemas
 from meterwise.operators import rollups, validation
 from meterwise.operators.upsert import merge_deliveries, upsert
 from meterwise.plans import reports
 from meterwise.plans import store as plans_store
+from meterwise.plans.refresh import refresh_rollups
 from meterwise.plans.store import Store
 from meterwise.session import checkpoint_dir, fresh_dir, staging
 from meterwise.sources import tables
@@ -47,6 +49,16 @@ def test_only_instant_tag_and_value_are_moved_for_rollups(spark, tiny_dir):
         assert "half_hour" not in plan.split("REPARTITION_BY_NUM")[1].split("measurements.parquet")[0], plan
 
 
+def test_closing_values_are_moved_before_they_get_names(spark, tiny_dir, monkeypatch):
+    written, store = {}, Store(spark, fresh_dir(spark, "closing"))
+    store.import_tables({name: tables.read_table(spark, tiny_dir, name) for name in [*schemas.CATALOG_TABLES, "measurements"]})
+    monkeypatch.setattr(Store, "write_months", lambda self, name, df, *_, **__: written.update({name: df}))
+    refresh_rollups(store, reports.AS_OF, reports.NOW)
+    plan = written[f"rollups/{rollups.COUNTER}"]._jdf.queryExecution().executedPlan().toString()
+    moved = plan.split("Exchange rangepartitioning")[1].split("BroadcastExchange")[0]
+    assert "Exchange hashpartitioning" in moved and "building_name" not in moved, plan
+
+
 def test_a_job_leaves_no_shuffle_files(spark):
     def shuffles():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
